@@ -120,5 +120,8 @@ def rows_from_struct_array(one_row: DataFrame, structs: list[Column]) -> DataFra
 
 
 def round_half_away(col: Column, digits: int) -> Column:
-    """Round half away from zero (Spark's ``round`` on doubles does so)."""
-    return F.round(col, digits)
+    """Round half away from zero at ``digits`` decimals of the scaled value, so
+    that a difference such as 61.4 - 55.165 (stored as 6.23499...) rounds as
+    the decimal 6.235 it stands for."""
+    scale = 10.0 ** digits
+    return F.round(col * scale, 0) / scale

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mesura.functions.columns import (
-    c, is_floating_type, is_missing, is_numeric_type, long_values, role, value,
+    c, is_missing, is_numeric_type, long_values, role, round_half_away, value,
 )
 from mesura.functions.stats import (
     column_moments, distinct_counts, exact_quantiles, modes, quantiles_wide,
@@ -251,7 +251,7 @@ def target_distribution(df: DataFrame, target: str) -> DataFrame:
     counts = class_counts(df, target)
     total = counts.agg(F.sum("conteo")).scalar()
     return counts.select("clase", F.col("conteo").cast("bigint").alias("conteo"),
-                         F.round(100.0 * F.col("conteo") / total, 1).alias("porcentaje"))
+                         round_half_away(100.0 * F.col("conteo") / total, 1).alias("porcentaje"))
 
 
 def class_balance(df: DataFrame, target: str, max_share_gap: float = 20.0,
