@@ -34,7 +34,9 @@ LINEAR_NAME = "Regresión lineal"
 
 # Deepest tree MLlib grows; an unlimited depth maps to it.
 MAX_DEPTH = 30
-MAX_BINS = 256
+MAX_BINS = 64
+# Node statistics memory per tree-growing pass; deep forests need many nodes per pass.
+TREE_MEMORY_MB = 1024
 SEED = 42
 
 # Hyper-parameter grids per family (values in the order they are searched).
@@ -103,14 +105,15 @@ def estimator(family: str, params: dict, classification: bool, n_train: int, n_c
     if family == TREE_NAME:
         cls = DecisionTreeClassifier if classification else DecisionTreeRegressor
         return cls(featuresCol="features", labelCol="y", maxDepth=_depth(params.get("max_depth")),
-                   minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=MAX_BINS, seed=SEED)
+                   minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=MAX_BINS, seed=SEED,
+                   maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     if family == FOREST_NAME:
         cls = RandomForestClassifier if classification else RandomForestRegressor
         return cls(featuresCol="features", labelCol="y", numTrees=int(params.get("n_estimators", 100)),
                    maxDepth=_depth(params.get("max_depth")),
                    minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=MAX_BINS,
                    featureSubsetStrategy="sqrt" if classification else "all", seed=SEED,
-                   bootstrap=True)
+                   bootstrap=True, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     if family == LOGISTIC_NAME:
         # C is the inverse strength of (1/2)|w|^2 against the summed log-loss;
         # MLlib averages the loss, so regParam = 1 / (C * sum of weights).
