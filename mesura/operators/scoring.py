@@ -52,7 +52,7 @@ def validate_cases(df: DataFrame, numeric: Sequence[str], categorical: dict[str,
 
 def typed_cases(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Numeric text features converted to double (decimal comma accepted)."""
-    return df.select(*[numeric_text(c(n).cast("string")).cast("double").alias(n) if n in numeric else c(n)
+    return df.select(*[numeric_text(c(n).cast("string")).try_cast("double").alias(n) if n in numeric else c(n)
                        for n in df.columns])
 
 
