@@ -86,9 +86,12 @@ def run_scoring_stream(spark: SparkSession, source: str, prep, fitted, winner, o
                        files_per_batch: int = 1) -> None:
     """Consumes everything available, scoring each micro-batch exactly once."""
     schema = spark.read.parquet(source).schema
+    # Watermarks need a zoned timestamp; receive times without zone are read in the session zone.
     cases = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
              .parquet(_stream_path(source))
-             .withWatermark("recibido_en", lateness).dropDuplicatesWithinWatermark(["caso_id"]))
+             .withColumn("__evento", F.col("recibido_en").cast("timestamp"))
+             .withWatermark("__evento", lateness).dropDuplicatesWithinWatermark(["caso_id"])
+             .drop("__evento"))
     query = (cases.writeStream.foreachBatch(_batch_writer(spark, prep, fitted, winner, order, out_dir,
                                                           quarantine_dir))
              .option("checkpointLocation", state_dir).start())

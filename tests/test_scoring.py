@@ -24,3 +24,30 @@ def test_validation_rules(spark):
                    "f": "falta:n", "g": None}
     typed = {r["caso_id"]: r["n"] for r in scoring.typed_cases(df, ["n"]).collect()}
     assert typed["a"] == 1.5 and typed["g"] == 1000.0
+
+
+def test_batch_scoring_laws(spark, small_dir):
+    batch = sj.loan_score_new_cases_batch(spark, small_dir).collect()
+    ids = [r["caso_id"] for r in batch]
+    assert len(ids) == len(set(ids))
+    new = spark.read.parquet(small_dir + "/new_applications.parquet")
+    assert len(ids) == new.select("caso_id").distinct().count()
+    for r in batch:
+        assert (r["prediccion"] is None) == (r["error"] is not None)
+        if r["error"] is None:
+            assert r["prediccion"] in ("Aprobado", "Rechazado")
+    probs = sj.loan_predict_probabilities(spark, small_dir).collect()
+    by_case = {}
+    for r in probs:
+        by_case.setdefault(r["caso_id"], []).append(r)
+    pred = {r["caso_id"]: r["prediccion"] for r in batch}
+    for case, rs in by_case.items():
+        assert abs(sum(x["probabilidad"] for x in rs) - 1) < 1e-9
+        assert [x for x in rs if x["rango"] == 1][0]["clase"] == pred[case]
+    assert set(by_case) == {r["caso_id"] for r in batch if r["error"] is None}
+
+
+def test_roundtrip_predictions_agree(spark, small_dir):
+    rows = sj.loan_model_roundtrip(spark, small_dir).collect()
+    assert rows and all(r["prediccion_guardada"] == r["prediccion_recargada"] for r in rows)
+    assert {r["modelo"] for r in rows} == {"KNN", "Árbol de decisión", "Random Forest", "Regresión logística"}

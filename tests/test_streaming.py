@@ -10,3 +10,13 @@ def test_stream_sigma_equals_batch_and_restarts(spark, odd_dir):
     assert_same_rows(first, batch.toPandas(), key=["columna"], rel=1e-9, abs_tol=1e-9)
     again = stream_jobs.loan_stream_sigma_outliers(spark, odd_dir)  # resumes from its checkpoint
     assert_same_rows(again, batch.toPandas(), key=["columna"], rel=1e-9, abs_tol=1e-9)
+
+
+def test_stream_scoring_equals_batch(spark, small_dir):
+    from mesura.plans import scoring_jobs
+
+    batch = scoring_jobs.loan_score_new_cases_batch(spark, small_dir).toPandas()
+    streamed = stream_jobs.loan_score_new_cases_stream(spark, small_dir)
+    assert_same_rows(streamed, batch, key=["caso_id"])
+    again = stream_jobs.loan_score_new_cases_stream(spark, small_dir)  # restart: nothing lost or repeated
+    assert_same_rows(again, batch, key=["caso_id"])
