@@ -35,6 +35,7 @@ LINEAR_NAME = "Regresión lineal"
 # Deepest tree MLlib grows; an unlimited depth maps to it.
 MAX_DEPTH = 30
 MAX_BINS = 64
+FOREST_BINS = 32
 # Node statistics memory per tree-growing pass; deep forests need many nodes per pass.
 TREE_MEMORY_MB = 1024
 SEED = 42
@@ -100,7 +101,8 @@ def _depth(d):
     return MAX_DEPTH if d is None else int(d)
 
 
-def estimator(family: str, params: dict, classification: bool, n_train: int, n_classes: int):
+def estimator(family: str, params: dict, classification: bool, n_train: int, n_classes: int,
+              seed: int = SEED):
     """The MLlib estimator of a family setting (KNN has none)."""
     if family == TREE_NAME:
         cls = DecisionTreeClassifier if classification else DecisionTreeRegressor
@@ -111,8 +113,8 @@ def estimator(family: str, params: dict, classification: bool, n_train: int, n_c
         cls = RandomForestClassifier if classification else RandomForestRegressor
         return cls(featuresCol="features", labelCol="y", numTrees=int(params.get("n_estimators", 100)),
                    maxDepth=_depth(params.get("max_depth")),
-                   minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=MAX_BINS,
-                   featureSubsetStrategy="sqrt" if classification else "all", seed=SEED,
+                   minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=FOREST_BINS,
+                   featureSubsetStrategy="sqrt" if classification else "all", seed=seed,
                    bootstrap=True, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     if family == LOGISTIC_NAME:
         # C is the inverse strength of (1/2)|w|^2 against the summed log-loss;
@@ -178,16 +180,39 @@ class FittedModel:
         return expr
 
 
-def fit_model(family: str, params: dict, train: DataFrame, classification: bool, labels: list | None) -> FittedModel:
+def fit_model(family: str, params: dict, train: DataFrame, classification: bool, labels: list | None,
+              seed: int = SEED) -> FittedModel:
     """Fits one family setting on prepared training rows (``id, y, features, v``)."""
     if family == KNN_NAME:
         return FittedModel(family, params, classification, labels, knn_train=train.select("id", "y", "v"))
     n = train.count()
-    est = estimator(family, params, classification, n, len(labels or []))
+    est = estimator(family, params, classification, n, len(labels or []), seed)
     data = with_balanced_weights(train) if params.get("class_weight") == "balanced" else train
     return FittedModel(family, params, classification, labels, model=est.fit(data))
 
 
+def forest_chunk_predictions(chunks: list[FittedModel], prepared: DataFrame, classification: bool) -> DataFrame:
+    """``(id, pred)`` of the forest made of all trees of ``chunks`` (equal-sized forests
+    grown with different seeds): summed class votes (first class on ties), or the
+    mean of the chunk predictions for regression."""
+    from functools import reduce
+
+    parts = []
+    for i, m in enumerate(chunks):
+        out = m.model.transform(prepared)
+        val = vector_to_array("rawPrediction") if classification else F.col("prediction")
+        parts.append(out.select("id", val.alias(f"p{i}")))
+    joined = reduce(lambda a, b: a.join(b, "id"), parts)
+    if classification:
+        total = F.col("p0")
+        for i in range(1, len(chunks)):
+            total = F.zip_with(total, F.col(f"p{i}"), lambda x, y: x + y)
+        pred = (F.array_position(total, F.array_max(total)) - 1).cast("double")
+    else:
+        pred = sum(F.col(f"p{i}") for i in range(len(chunks))) / len(chunks)
+    return joined.select("id", pred.alias("pred"))
+
+
 def feature_importances(fitted: FittedModel, names: Sequence[str]) -> list[tuple[str, float]]:
     """Tree importances, or abs(coefficients) averaged over classes; none for KNN."""
     if fitted.family == KNN_NAME or fitted.model is None:

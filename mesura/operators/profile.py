@@ -18,7 +18,7 @@ from mesura.functions.columns import (
     c, is_missing, is_numeric_type, long_values, role, round_half_away, value,
 )
 from mesura.functions.stats import (
-    column_moments, distinct_counts, exact_quantiles, modes, quantiles_wide,
+    column_moments, exact_quantiles, modes, quantiles_wide,
 )
 
 # Column names that mark an identifier (compared trimmed and lower-cased).
@@ -115,10 +115,14 @@ def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     base = counts.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("posicion"), F.lit(n).alias("columna"),
                  F.col(f"n{i}").cast("bigint").alias("conteo")) for i, n in enumerate(columns)])))
-    long = long_values(df, columns, as_double=False)
-    top = modes(long)
-    dist = distinct_counts(long)
-    return (base.join(dist, "columna", "left").join(top, "columna", "left")
+    # One value-count table serves both the distinct count and the mode.
+    counts = (long_values(df, columns, as_double=False)
+              .groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("cnt")))
+    per_col = counts.groupBy("columna").agg(
+        F.count(F.lit(1)).alias("distintos"),
+        F.min_by(F.struct("valor", "cnt"), F.struct(-F.col("cnt"), F.col("valor"))).alias("b"))
+    top = per_col.select("columna", "distintos", F.col("b.valor").alias("moda"), F.col("b.cnt").alias("frecuencia"))
+    return (base.join(top, "columna", "left")
             .select("posicion", "columna", "conteo",
                     F.coalesce("distintos", F.lit(0)).cast("bigint").alias("distintos"),
                     F.col("moda").alias("top"),
@@ -395,8 +399,9 @@ def bucket_quantile(df: DataFrame, column: str, labels: Sequence[str], out: str
     """Equal-frequency labels from exact interpolated quantile edges; ties share a label."""
     k = len(labels)
     probs = [i / k for i in range(1, k)]
-    q = exact_quantiles(df, [column], probs)
-    edges = [q.where(F.col("p") == float(p)).select("q").scalar() for p in probs]
+    # k - 1 edges: a bounded result brought back once.
+    found = {r["p"]: r["q"] for r in exact_quantiles(df, [column], probs).collect()}
+    edges = [found.get(float(p)) for p in probs]
     v = value(df, column)
     expr = F.when(v.isNull(), F.lit(None).cast("string"))
     for e, lab in zip(edges, labels[:-1]):

@@ -28,8 +28,9 @@ def loan_stream_sigma_outliers(spark: SparkSession, folder: str) -> DataFrame:
     stream of loan applications (equal to the batch figures once all rows arrived)."""
     cols = numeric_columns(read_table(spark, folder, LOANS), ["solicitud_id"])
     root = _state_root(spark, folder, "atipicos")
-    out = jobs.run_value_counts(spark, table_path(folder, LOANS), cols, f"{root}/estado", f"{root}/conteos")
-    return jobs.sigma_from_counts(spark.read.parquet(out), 2.0)
+    jobs.run_sigma_stream(spark, table_path(folder, LOANS), cols, f"{root}/estado", f"{root}/valores",
+                          f"{root}/momentos")
+    return jobs.sigma_from_stream(spark, f"{root}/valores", f"{root}/momentos", 2.0)
 
 
 def loan_score_new_cases_stream(spark: SparkSession, folder: str) -> DataFrame:

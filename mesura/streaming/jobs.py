@@ -3,11 +3,10 @@
 Both jobs keep their progress in a checkpoint folder, so stopping and
 restarting resumes without loss or repeats:
 
-* Outlier figures keep, in Spark's state store, the count of every distinct
-  value of every measure.  Mean, population deviation, bounds and the count
-  strictly outside are all exact functions of those counts, whatever order
-  or lateness the rows arrive with; each micro-batch writes the full state
-  snapshot (complete mode) idempotently for its batch id.
+* Outlier figures keep count, mean and population variance per measure in
+  Spark's state store (constant size, merged exactly whatever order or
+  lateness the rows arrive with), and append each micro-batch's values once
+  so that the count strictly outside the final bounds is exact.
 * Scoring drops repeated deliveries of a case within a 10-minute watermark
   on the receive time, validates and scores each micro-batch with a fixed
   trained model, and writes accepted and rejected rows to per-batch folders
@@ -33,42 +32,54 @@ def _stream_path(path: str) -> str:
     return path
 
 
-def _snapshot_writer(target: str):
+def _values_writer(values_dir: str, columns: Sequence[str]):
+    """Per micro-batch: append the batch's numeric values (one folder per batch id,
+    overwritten on replay, so each batch lands once)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        long_values(batch, columns).write.mode("overwrite").parquet(f"{values_dir}/batch={batch_id}")
     return write
 
 
-def run_value_counts(spark: SparkSession, source: str, columns: Sequence[str], state_dir: str,
-                     out_dir: str, files_per_batch: int = 1) -> str:
-    """Consumes everything available and keeps (columna, valor, n) up to date in ``out_dir``."""
-    schema = spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    rows = stream.parquet(_stream_path(source))
-    counts = long_values(rows, columns).groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("n"))
-    query = (counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out_dir))
-             .option("checkpointLocation", state_dir).start())
-    query.processAllAvailable()
-    query.stop()
-    return out_dir
+def run_sigma_stream(spark: SparkSession, source: str, columns: Sequence[str], state_dir: str,
+                     values_dir: str, moments_dir: str, files_per_batch: int = 1) -> None:
+    """Consumes everything available.
 
-
-def sigma_from_counts(counts: DataFrame, k: float = 2.0) -> DataFrame:
-    """Exact mean ± k·population std bounds and outside counts from value counts."""
-    m = counts.groupBy("columna").agg(
-        F.sum("n").alias("total"), (F.sum(F.col("valor") * F.col("n")) / F.sum("n")).alias("media"))
-    # one row per column: a bounded broadcast
-    var = (counts.join(F.broadcast(m), "columna")
-           .groupBy("columna", "total", "media")
-           .agg((F.sum(F.col("n") * F.pow(F.col("valor") - F.col("media"), 2)) / F.col("total")).alias("var")))
-    b = var.select("columna", "media", F.sqrt("var").alias("desv"))
+    Two queries share the source: one keeps count, mean and population variance
+    of every column in Spark's state store (a constant-size state, merged
+    exactly across batches and restarts) and writes them in complete mode; the
+    other appends each batch's values once, so the final outside counts can be
+    taken against the final bounds.
+    """
+    schema = spark.read.parquet(source).schema
+    rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(_stream_path(source)))
+    long = long_values(rows, columns)
+    moments = long.groupBy("columna").agg(F.count(F.lit(1)).alias("n"), F.avg("valor").alias("media"),
+                                          F.var_pop("valor").alias("var"))
+    q1 = (moments.writeStream.outputMode("complete")
+          .foreachBatch(lambda df, _i: df.write.mode("overwrite").parquet(moments_dir))
+          .option("checkpointLocation", f"{state_dir}/momentos").start())
+    q2 = (rows.writeStream.foreachBatch(_values_writer(values_dir, columns))
+          .option("checkpointLocation", f"{state_dir}/valores").start())
+    for q in (q1, q2):
+        q.processAllAvailable()
+        q.stop()
+
+
+def sigma_from_stream(spark: SparkSession, values_dir: str, moments_dir: str, k: float = 2.0) -> DataFrame:
+    """Bounds from the streamed moments and the count of streamed values strictly outside."""
+    m = spark.read.parquet(moments_dir)
+    b = m.select("columna", "media", F.sqrt("var").alias("desv"))
     b = b.select("*", (F.col("media") - k * F.col("desv")).alias("inferior"),
                  (F.col("media") + k * F.col("desv")).alias("superior"))
-    outside = (counts.join(F.broadcast(b.select("columna", "inferior", "superior")), "columna")
-               .groupBy("columna").agg(F.sum(F.when((F.col("valor") < F.col("inferior"))
-                                                    | (F.col("valor") > F.col("superior")), F.col("n"))
-                                             .otherwise(0)).cast("bigint").alias("atipicos")))
-    return b.join(outside, "columna").select("columna", "media", "desv", "inferior", "superior", "atipicos")
+    values = spark.read.parquet(values_dir).drop("batch")
+    # one row per column: a bounded broadcast
+    outside = (values.join(F.broadcast(b.select("columna", "inferior", "superior")), "columna")
+               .groupBy("columna").agg(F.count_if((F.col("valor") < F.col("inferior"))
+                                                  | (F.col("valor") > F.col("superior"))).alias("atipicos")))
+    return (b.join(outside, "columna", "left")
+            .select("columna", "media", "desv", "inferior", "superior",
+                    F.coalesce("atipicos", F.lit(0)).cast("bigint").alias("atipicos")))
 
 
 def _batch_writer(spark, prep, fitted, winner, order, out_dir, quarantine_dir):

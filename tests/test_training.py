@@ -88,3 +88,17 @@ def test_vote_rules(spark):
             for r in knn.vote_settings(neigh, labels.withColumnRenamed("id", "nid"), [(3, "uniform"), (3, "distance")])
             .collect()}
     assert many[(0, 1)] == "A" and many[(1, 1)] == "Z"
+
+
+def test_forest_chunks_match_a_single_forest(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from mesura.operators import models
+
+    rows = [(i, float(i % 3 == 0), Vectors.dense([float(i % 7), float(i % 5)])) for i in range(120)]
+    df = spark.createDataFrame(rows, ["id", "y", "features"])
+    one = models.fit_model(models.FOREST_NAME, {"n_estimators": 10, "max_depth": 4, "min_samples_leaf": 1},
+                           df, True, ["a", "b"])
+    direct = {r["id"]: r["pred"] for r in one.predict(df).collect()}
+    chunked = {r["id"]: r["pred"] for r in models.forest_chunk_predictions([one], df, True).collect()}
+    assert direct == chunked
