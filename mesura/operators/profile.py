@@ -26,9 +26,15 @@ IDENTIFIER_NAMES = ("id", "n", "n°", "no", "nro", "número", "numero", "nombre"
                     "index", "índice", "indice", "codigo", "código")
 
 
+def type_name(dtype) -> str:
+    """Spark's SQL type name; timestamps with and without zone are both 'timestamp'."""
+    name = dtype.simpleString()
+    return "timestamp" if name == "timestamp_ntz" else name
+
+
 def column_roles(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Position, Spark type name and numeric/categorical role of every column."""
-    rows = [(i + 1, f.name, f.dataType.simpleString(), role(f.dataType))
+    rows = [(i + 1, f.name, type_name(f.dataType), role(f.dataType))
             for i, f in enumerate(df.schema.fields)]
     schema = "posicion int, columna string, tipo string, rol string"
     return spark.createDataFrame(rows, schema)

@@ -42,3 +42,26 @@ CASES = [
 def test_job_matches_sql(spark, folder, request, job, sql, key):
     d = request.getfixturevalue(folder)
     assert_same_rows(job(spark, d), run_sql(sql, d), key=key, rel=1e-6, abs_tol=1e-7)
+
+
+def test_column_roles(spark, small_dir):
+    rows = pj.loan_column_roles(spark, small_dir).collect()
+    assert [r["posicion"] for r in rows] == list(range(1, 15))
+    tipos = {r["columna"]: (r["tipo"], r["rol"]) for r in rows}
+    assert tipos["fecha_carga"] == ("timestamp", "categorica")
+    assert tipos["edad"] == ("bigint", "numerica") and tipos["ingreso_anual"] == ("double", "numerica")
+    assert tipos["sucursal"] == ("string", "categorica")
+
+
+def test_approximate_figures_within_their_bounds(spark, odd_dir):
+    import duckdb
+
+    exact = {r["columna"]: r for r in pj.loan_describe_numeric(spark, odd_dir).collect()}
+    for r in pj.loan_approx_describe_numeric(spark, odd_dir).collect():
+        e = exact[r["columna"]]
+        assert r["conteo"] == e["conteo"] and r["minimo"] == e["minimo"] and r["maximo"] == e["maximo"]
+        assert r["minimo"] <= r["q1"] <= r["mediana"] <= r["q3"] <= r["maximo"]
+    screen = {r["columna"]: r for r in pj.loan_approx_identifier_screen(spark, odd_dir).collect()}
+    assert screen["solicitud_id"]["candidata"] is True
+    n = duckdb.connect().execute(f"select count(distinct sucursal) from '{odd_dir}/loan_applications.parquet'").fetchall()[0][0]
+    assert abs(screen["sucursal"]["distintos_aprox"] - n) <= 0.05 * n
