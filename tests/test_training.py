@@ -102,3 +102,41 @@ def test_forest_chunks_match_a_single_forest(spark):
     direct = {r["id"]: r["pred"] for r in one.predict(df).collect()}
     chunked = {r["id"]: r["pred"] for r in models.forest_chunk_predictions([one], df, True).collect()}
     assert direct == chunked
+
+
+def test_selection_small_grids(spark, small_dir):
+    from mesura.operators import models, selection
+    from mesura.plans import training_jobs as tj
+
+    data, spec = tj.model_input(spark, small_dir, "grain_measurements")
+    feats = [f for f in spec.features if f != spec.target]
+    grids = {models.KNN_NAME: {"n_neighbors": [3, 5], "weights": ["uniform"]},
+             models.TREE_NAME: {"max_depth": [3, None], "min_samples_leaf": [1]},
+             models.FOREST_NAME: {"n_estimators": [5, 10], "max_depth": [4], "min_samples_leaf": [1]},
+             models.LOGISTIC_NAME: {"C": [1.0], "class_weight": [None, "balanced"]}}
+    sel = selection.select_model(data, spec.key, spec.target, feats, True, grids=grids)
+    table = tj.selection_table(spark, sel).collect()
+    assert [r["modelo"] for r in sorted(table, key=lambda r: r["orden_familia"])] == models.CLASSIFICATION_FAMILIES
+    assert sum(r["ganador"] for r in table) == 1
+    best = max(r["cv_score"] for r in table)
+    winner = [r for r in table if r["ganador"]][0]
+    assert winner["cv_score"] == best
+    assert all(0.5 < r["exactitud"] <= 1 for r in table)
+    split = sel.split.collect()
+    test_ids = {r[spec.key] for r in split if r["parte"] == "prueba"}
+    assert test_ids and not (test_ids & {r[spec.key] for r in split if r["parte"] == "entrenamiento"})
+
+
+def test_regression_selection_small_grids(spark, small_dir):
+    from mesura.operators import models, selection
+    from mesura.plans import training_jobs as tj
+
+    data, spec = tj.model_input(spark, small_dir, "student_records")
+    feats = [f for f in spec.features if f != spec.target]
+    grids = {models.LINEAR_NAME: {}, models.TREE_NAME: {"max_depth": [3], "min_samples_leaf": [1, 4]},
+             models.FOREST_NAME: {"n_estimators": [5], "max_depth": [4], "min_samples_leaf": [1]}}
+    sel = selection.select_model(data, spec.key, spec.target, feats, False, grids=grids)
+    table = {r["modelo"]: r for r in tj.selection_table(spark, sel).collect()}
+    assert set(table) == set(models.REGRESSION_FAMILIES)
+    assert table[models.LINEAR_NAME]["r2"] > table[models.TREE_NAME]["r2"] - 0.3
+    assert sel.folds == max(2, min(5, sum(1 for r in sel.split.collect() if r["parte"] == "entrenamiento") // 2))
