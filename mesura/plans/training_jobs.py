@@ -288,9 +288,48 @@ def loan_selection(spark: SparkSession, folder: str, grids: dict | None = None)
     return selection.select_model(data, spec.key, spec.target, feats, True, grids=grids)
 
 
+SELECTION_SCHEMA = ("modelo string, orden_familia int, parametros string, cv_score double, exactitud double, "
+                    "precision double, recall double, f1 double, ganador boolean")
+
+
+def selection_store_path(spark: SparkSession, folder: str, name: str) -> str:
+    import hashlib
+    import os
+
+    from mesura.session import checkpoint_dir
+
+    tag = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_dir(spark).rstrip('/')}/seleccion/{tag}/{name}"
+
+
+def saved_loan_selection(spark: SparkSession, folder: str):
+    """(result rows, preparation, fitted models) of the loan selection, run once per data
+    folder: split and folds, fold scores, refitted family models and their test
+    predictions are written under the checkpoint folder and reused afterwards."""
+    from mesura.sources import model_store
+
+    path = selection_store_path(spark, folder, LOANS)
+    if not model_store.exists(spark, path):
+        sel = loan_selection(spark, folder)
+        table = selection_table(spark, sel)
+        rows = [list(r) for r in table.collect()]
+        preds = None
+        for res in sel.results:
+            p = res.test_predictions.select(F.lit(res.family).alias("modelo"), F.col("id").alias("fila_id"),
+                                            "real", res.fitted.decode("pred").alias("prediccion"))
+            preds = p if preds is None else preds.unionByName(p)
+        preds.write.mode("overwrite").parquet(f"{path}_predicciones")
+        sel.split.write.mode("overwrite").parquet(f"{path}_particion")
+        model_store.save(spark, path, sel.preparation, sel.labels, True, {r.family: r.fitted for r in sel.results},
+                         sel.winner, extra={"rows": rows, "folds": sel.folds})
+    prep, _labels, _cls, fitted, _winner, _contract = model_store.load(spark, path)
+    return model_store.load_extra(spark, path)["rows"], prep, fitted
+
+
 def loan_train_select_model(spark: SparkSession, folder: str) -> DataFrame:
     """One row per family: best setting, CV balanced accuracy, test metrics, winner."""
-    return selection_table(spark, loan_selection(spark, folder))
+    rows, _prep, _fitted = saved_loan_selection(spark, folder)
+    return spark.createDataFrame([tuple(r) for r in rows], SELECTION_SCHEMA)
 
 
 def student_train_select_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,13 +342,13 @@ def student_train_select_regression(spark: SparkSession, folder: str) -> DataFra
 
 def loan_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """modelo, puesto, variable, importancia: top 15 features of each non-KNN family."""
-    sel = loan_selection(spark, folder)
-    names = sel.preparation.output_names
+    _rows, prep, fitted = saved_loan_selection(spark, folder)
+    names = prep.output_names
     rows = []
-    for res in sel.results:
-        imp = models.feature_importances(res.fitted, names)
+    for family, model in fitted.items():
+        imp = models.feature_importances(model, names)
         imp.sort(key=lambda t: (-t[1], t[0]))
-        rows += [(res.family, i + 1, n, v) for i, (n, v) in enumerate(imp[:15])]
+        rows += [(family, i + 1, n, v) for i, (n, v) in enumerate(imp[:15])]
     return spark.createDataFrame(rows, "modelo string, puesto int, variable string, importancia double")
 
 

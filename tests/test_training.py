@@ -140,3 +140,22 @@ def test_regression_selection_small_grids(spark, small_dir):
     assert set(table) == set(models.REGRESSION_FAMILIES)
     assert table[models.LINEAR_NAME]["r2"] > table[models.TREE_NAME]["r2"] - 0.3
     assert sel.folds == max(2, min(5, sum(1 for r in sel.split.collect() if r["parte"] == "entrenamiento") // 2))
+
+
+def test_saved_selection_and_importances(spark, small_dir, monkeypatch):
+    from mesura.operators import models
+    from mesura.plans import training_jobs as tj
+
+    small = {models.KNN_NAME: {"n_neighbors": [3], "weights": ["uniform", "distance"]},
+             models.TREE_NAME: {"max_depth": [3], "min_samples_leaf": [1]},
+             models.FOREST_NAME: {"n_estimators": [5], "max_depth": [4], "min_samples_leaf": [1]},
+             models.LOGISTIC_NAME: {"C": [1.0], "class_weight": [None]}}
+    monkeypatch.setattr(models, "CLASSIFICATION_GRIDS", small)
+    first = tj.loan_train_select_model(spark, small_dir).collect()
+    again = tj.loan_train_select_model(spark, small_dir).collect()  # read back from the store
+    assert sorted(first) == sorted(again) and sum(r["ganador"] for r in first) == 1
+    imp = tj.loan_feature_importance(spark, small_dir).collect()
+    fams = {r["modelo"] for r in imp}
+    assert models.KNN_NAME not in fams and fams == {models.TREE_NAME, models.FOREST_NAME, models.LOGISTIC_NAME}
+    forest = [r["importancia"] for r in imp if r["modelo"] == models.FOREST_NAME]
+    assert sum(forest) <= 1 + 1e-9 and len(forest) <= 15
