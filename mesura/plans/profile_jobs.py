@@ -252,12 +252,16 @@ SELECT (SELECT count(*) FROM loan_applications) AS filas, 14 AS columnas,
               prestamo_aprobado)) AS duplicados
 """
 
+_LOAN_NAMES = "SELECT unnest([" + ", ".join(f"'{n}'" for n in LOAN_NUMERIC) + "]) AS columna"
+
 LOAN_DESCRIBE_NUMERIC_SQL = f"""
-WITH v AS ({LOAN_VALUES_SQL})
-SELECT columna, count(*) AS conteo, avg(valor) AS media, stddev_samp(valor) AS desv,
-       min(valor) AS minimo, quantile_cont(valor, 0.25) AS q1, quantile_cont(valor, 0.5) AS mediana,
-       quantile_cont(valor, 0.75) AS q3, max(valor) AS maximo
-FROM v GROUP BY columna
+WITH v AS ({LOAN_VALUES_SQL}),
+d AS (SELECT columna, count(*) AS conteo, avg(valor) AS media, stddev_samp(valor) AS desv,
+        min(valor) AS minimo, quantile_cont(valor, 0.25) AS q1, quantile_cont(valor, 0.5) AS mediana,
+        quantile_cont(valor, 0.75) AS q3, max(valor) AS maximo
+      FROM v GROUP BY columna)
+SELECT n.columna, coalesce(d.conteo, 0) AS conteo, media, desv, minimo, q1, mediana, q3, maximo
+FROM ({_LOAN_NAMES}) n LEFT JOIN d USING (columna)
 """
 
 LOAN_DESCRIBE_CATEGORICAL_SQL = """
@@ -296,11 +300,11 @@ m AS (SELECT columna, n, avg(power(valor - mu, 2)) AS m2, avg(power(valor - mu,
 a AS (SELECT columna,
         CASE WHEN n > 2 AND m2 > 0 THEN (m3 / power(m2, 1.5)) * sqrt(n * (n - 1.0)) / (n - 2) END AS asimetria
       FROM m)
-SELECT columna, asimetria,
+SELECT n.columna, asimetria,
   CASE WHEN abs(asimetria) < 0.5 THEN 'simetrica' WHEN abs(asimetria) < 1 THEN 'moderada'
        WHEN asimetria IS NOT NULL THEN 'fuerte' END AS forma,
   CASE WHEN asimetria > 0 THEN 'derecha' WHEN asimetria < 0 THEN 'izquierda' END AS lado
-FROM a
+FROM ({_LOAN_NAMES}) n LEFT JOIN a USING (columna)
 """
 
 LOAN_CLASS_BALANCE_SQL = """

@@ -181,7 +181,7 @@ def loan_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
         pred = fitted.predict(te).join(te.select("id", "y"), "id")
         row = pred.agg(F.avg((F.col("pred") == F.col("y")).cast("double")),
                        F.avg(F.col("prob")[positive])).first()
-        return (float(s["C"]), s["class_weight"] or "ninguno", row[0], row[1])
+        return (float(s["C"]), s["class_weight"] or "none", row[0], row[1])
 
     return spark.createDataFrame(_run_grid(grid, fit_score), "c double, pesos string, exactitud double, prob_media double")
 
