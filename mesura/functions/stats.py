@@ -4,9 +4,10 @@
   skewness of many columns in ONE aggregate (map-side partial aggregation, a
   single tiny exchange), then turns the one-row result into one row per column.
 * :func:`exact_quantiles` finds exact, linearly interpolated quantiles without
-  holding any column in one buffer: value counts are bucketed by approximate
-  quantile edges, bucket totals give each bucket's starting rank, and only the
-  few buckets that hold a wanted rank are ranked exactly.
+  holding any column in one buffer: a sketch brackets each wanted rank, and
+  only the values inside the brackets are ranked; as a checked fallback, value
+  counts are bucketed by approximate quantile edges and only the buckets that
+  hold a wanted rank are ranked.
 * :func:`modes` finds the most frequent value per column from pre-aggregated
   value counts (smallest value on ties).
 """
@@ -80,9 +81,66 @@ def _lower_bound(edges: str, target: str, steps: int) -> F.Column:
 
 
 def exact_quantiles_long(long: DataFrame, probs: Sequence[float], name_col: str = "columna",
-                         value_col: str = "valor", buckets: int = EDGE_BUCKETS) -> DataFrame:
+                         value_col: str = "valor") -> DataFrame:
     """Exact quantiles of ``(name_col, value_col)`` rows (NULL values already dropped).
 
+    Quantile p sits at 0-based position p·(n−1) of the sorted values, linearly
+    interpolated between its neighbours.  A Greenwald-Khanna sketch brackets each
+    wanted rank between two of its quantiles (its rank error is bounded); one
+    more pass counts the values below each bracket and ranks only the values
+    inside it, so no shuffle carries more than the bracketed values.  If a
+    bracket misses its rank (the bound is checked), the bucketed method is used.
+    Output: ``(name_col, p, q)``.
+    """
+    total = long.count()
+    accuracy = int(min(1_000_000, max(10_000, total // 2_000)))
+    width = 3.0 / accuracy
+    fracs = []
+    for p in probs:
+        fracs += [max(0.0, p - width), min(1.0, p + width)]
+    sketch = long.groupBy(name_col).agg(
+        F.count(F.lit(1)).alias("n"), F.min(value_col).alias("lo0"), F.max(value_col).alias("hi0"),
+        F.percentile_approx(value_col, fracs, accuracy).alias("e"))
+    brackets = sketch.select(name_col, "n", F.inline(F.array(*[
+        F.struct(F.lit(float(p)).alias("p"),
+                 (F.col("lo0") if p - width <= 0 else F.col("e")[2 * i]).alias("lo"),
+                 (F.col("hi0") if p + width >= 1 else F.col("e")[2 * i + 1]).alias("hi"))
+        for i, p in enumerate(probs)])))
+    brackets = (brackets.withColumn("pos", F.col("p") * (F.col("n") - 1))
+                .withColumn("r_lo", F.floor("pos").cast("long")).withColumn("r_hi", F.ceil("pos").cast("long")))
+    # one row per column and probability: a bounded broadcast
+    tagged = long.join(F.broadcast(brackets.select(name_col, "p", "lo", "hi")), name_col)
+    below = tagged.groupBy(name_col, "p").agg(
+        F.count_if(F.col(value_col) < F.col("lo")).alias("below"),
+        F.count_if((F.col(value_col) >= F.col("lo")) & (F.col(value_col) <= F.col("hi"))).alias("inside"))
+    # One row per column and probability: brought back to check the sketch's bound.
+    checked = brackets.join(below, [name_col, "p"], "left").select(
+        name_col, "p", "pos", "r_lo", "r_hi", F.coalesce("below", F.lit(0)).alias("below"),
+        F.coalesce("inside", F.lit(0)).alias("inside")).collect()
+    if any(not (r["below"] <= r["r_lo"] and r["r_hi"] < r["below"] + r["inside"]) for r in checked):
+        return exact_quantiles_bucketed(long, probs, name_col, value_col)
+    spark = long.sparkSession
+    check = spark.createDataFrame([(r[name_col], r["p"], float(r["pos"]), r["r_lo"], r["r_hi"], r["below"])
+                                   for r in checked],
+                                  f"{name_col} string, p double, pos double, r_lo long, r_hi long, below long")
+    w = Window.partitionBy(name_col, "p").orderBy(value_col)
+    inside = (tagged.where((F.col(value_col) >= F.col("lo")) & (F.col(value_col) <= F.col("hi")))
+              .select(name_col, "p", value_col))
+    ranked = (inside.join(F.broadcast(check), [name_col, "p"])
+              .withColumn("r", F.col("below") + F.row_number().over(w) - 1)
+              .where((F.col("r") == F.col("r_lo")) | (F.col("r") == F.col("r_hi"))))
+    picked = ranked.groupBy(name_col, "p", "pos", "r_lo").agg(
+        F.max(F.when(F.col("r") == F.col("r_lo"), F.col(value_col))).alias("v_lo"),
+        F.max(F.when(F.col("r") == F.col("r_hi"), F.col(value_col))).alias("v_hi"))
+    return picked.select(name_col, "p", (F.col("v_lo") + (F.col("pos") - F.col("r_lo"))
+                                         * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
+
+
+def exact_quantiles_bucketed(long: DataFrame, probs: Sequence[float], name_col: str = "columna",
+                             value_col: str = "valor", buckets: int = EDGE_BUCKETS) -> DataFrame:
+    """Exact quantiles of ``(name_col, value_col)`` rows (NULL values already dropped),
+    by bucketing value counts (used when a sketch bracket misses).
+
     Quantile p sits at 0-based position p·(n−1) of the sorted values, linearly
     interpolated between its neighbours.  Output: ``(name_col, p, q)``.
     """

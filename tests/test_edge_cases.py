@@ -62,3 +62,16 @@ def test_exact_quantiles_match_numpy(spark):
     got = {r["p"]: r["q"] for r in exact_quantiles(df, ["v"], probs).collect()}
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-9)
+
+
+def test_bucketed_quantiles_match_numpy(spark):
+    from mesura.functions.columns import long_values
+    from mesura.functions.stats import exact_quantiles_bucketed
+
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([rng.integers(0, 9, 2000).astype(float), rng.exponential(size=300)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r["p"]: r["q"] for r in exact_quantiles_bucketed(long_values(df, ["v"]), probs, buckets=16).collect()}
+    for p in probs:
+        assert got[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
