@@ -88,7 +88,8 @@ def exact_quantiles_long(long: DataFrame, probs: Sequence[float], name_col: str
     interpolated between its neighbours.  A Greenwald-Khanna sketch brackets each
     wanted rank between two of its quantiles (its rank error is bounded); one
     more pass counts the values below each bracket and ranks only the values
-    inside it, so no shuffle carries more than the bracketed values.  If a
+    inside it (as value counts), so no shuffle carries more than the bracketed
+    distinct values.  If a
     bracket misses its rank (the bound is checked), the bucketed method is used.
     Output: ``(name_col, p, q)``.
     """
@@ -123,15 +124,22 @@ def exact_quantiles_long(long: DataFrame, probs: Sequence[float], name_col: str
     check = spark.createDataFrame([(r[name_col], r["p"], float(r["pos"]), r["r_lo"], r["r_hi"], r["below"])
                                    for r in checked],
                                   f"{name_col} string, p double, pos double, r_lo long, r_hi long, below long")
-    w = Window.partitionBy(name_col, "p").orderBy(value_col)
+    # Rank bracketed values through their counts, so a value repeated across a
+    # third of the table is one row in the window, not a third of the table.
     inside = (tagged.where((F.col(value_col) >= F.col("lo")) & (F.col(value_col) <= F.col("hi")))
-              .select(name_col, "p", value_col))
+              .groupBy(name_col, "p", value_col).agg(F.count(F.lit(1)).alias("cnt")))
+    w = Window.partitionBy(name_col, "p").orderBy(value_col)
     ranked = (inside.join(F.broadcast(check), [name_col, "p"])
-              .withColumn("r", F.col("below") + F.row_number().over(w) - 1)
-              .where((F.col("r") == F.col("r_lo")) | (F.col("r") == F.col("r_hi"))))
-    picked = ranked.groupBy(name_col, "p", "pos", "r_lo").agg(
-        F.max(F.when(F.col("r") == F.col("r_lo"), F.col(value_col))).alias("v_lo"),
-        F.max(F.when(F.col("r") == F.col("r_hi"), F.col(value_col))).alias("v_hi"))
+              .withColumn("end", F.col("below") + F.sum("cnt").over(w))
+              .withColumn("begin", F.col("end") - F.col("cnt")))
+
+    def holds(rank):
+        return (F.col(rank) >= F.col("begin")) & (F.col(rank) < F.col("end"))
+
+    picked = (ranked.where(holds("r_lo") | holds("r_hi"))
+              .groupBy(name_col, "p", "pos", "r_lo").agg(
+                  F.max(F.when(holds("r_lo"), F.col(value_col))).alias("v_lo"),
+                  F.max(F.when(holds("r_hi"), F.col(value_col))).alias("v_hi")))
     return picked.select(name_col, "p", (F.col("v_lo") + (F.col("pos") - F.col("r_lo"))
                                          * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
 

@@ -75,3 +75,13 @@ def test_bucketed_quantiles_match_numpy(spark):
     got = {r["p"]: r["q"] for r in exact_quantiles_bucketed(long_values(df, ["v"]), probs, buckets=16).collect()}
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
+
+
+def test_quantiles_with_a_hot_value(spark):
+    # one value holds a third of the rows and sits at the median
+    vals = [5.0] * 400 + [float(i) for i in range(400)] + [float(1000 + i) for i in range(400)]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    probs = [0.25, 0.5, 0.75]
+    got = {r["p"]: r["q"] for r in exact_quantiles(df, ["v"], probs).collect()}
+    for p in probs:
+        assert got[p] == pytest.approx(float(np.quantile(vals, p)))
