@@ -159,3 +159,17 @@ def test_saved_selection_and_importances(spark, small_dir, monkeypatch):
     assert models.KNN_NAME not in fams and fams == {models.TREE_NAME, models.FOREST_NAME, models.LOGISTIC_NAME}
     forest = [r["importancia"] for r in imp if r["modelo"] == models.FOREST_NAME]
     assert sum(forest) <= 1 + 1e-9 and len(forest) <= 15
+
+
+def test_approximate_knn_close_to_exact(spark, small_dir):
+    from mesura.plans import training_jobs as tj
+
+    exact = {r["muestra_id"]: r for r in tj.grain_knn_classifier(spark, small_dir).collect()}
+    approx = {r["muestra_id"]: r for r in tj.grain_knn_classifier_approx(spark, small_dir).collect()}
+
+    def accuracy(rows):
+        return sum(r["real"] == r["prediccion"] for r in rows.values()) / len(rows)
+
+    covered = sum(r["prediccion"] is not None for r in approx.values()) / len(approx)
+    assert set(exact) == set(approx) and covered >= 0.9
+    assert accuracy(approx) >= accuracy(exact) - 0.1
