@@ -26,6 +26,10 @@ from mesura.functions.columns import long_values, value
 # about 1/EDGE_BUCKETS of a column's distinct values.
 EDGE_BUCKETS = 256
 EDGE_ACCURACY = 10000
+# Up to this many values in all, Spark's exact ``percentile`` (one buffer of
+# distinct values per column) is bounded and fastest; beyond it the sketch
+# brackets are used.
+BUFFER_LIMIT = 5_000_000
 
 
 _MEASURES = {
@@ -94,6 +98,11 @@ def exact_quantiles_long(long: DataFrame, probs: Sequence[float], name_col: str
     Output: ``(name_col, p, q)``.
     """
     total = long.count()
+    if total <= BUFFER_LIMIT:
+        # every column holds at most BUFFER_LIMIT values: a bounded buffer
+        q = long.groupBy(name_col).agg(F.percentile(value_col, [float(p) for p in probs]).alias("qs"))
+        return q.select(name_col, F.posexplode("qs").alias("i", "q")).select(
+            name_col, F.array(*[F.lit(float(p)) for p in probs])[F.col("i")].alias("p"), "q")
     accuracy = int(min(1_000_000, max(10_000, total // 2_000)))
     width = 3.0 / accuracy
     fracs = []

@@ -54,7 +54,10 @@ def test_value_on_bound_is_not_outlier(spark):
     assert r["inferior"] == 0.0 and r["superior"] == 2.0 and r["atipicos"] == 0
 
 
-def test_exact_quantiles_match_numpy(spark):
+def test_exact_quantiles_match_numpy(spark, monkeypatch):
+    from mesura.functions import stats
+
+    monkeypatch.setattr(stats, "BUFFER_LIMIT", 0)  # take the sketch-bracket path
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.integers(0, 50, 3000).astype(float), rng.normal(size=500), [1e9, -1e9]])
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
@@ -77,7 +80,10 @@ def test_bucketed_quantiles_match_numpy(spark):
         assert got[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
 
 
-def test_quantiles_with_a_hot_value(spark):
+def test_quantiles_with_a_hot_value(spark, monkeypatch):
+    from mesura.functions import stats
+
+    monkeypatch.setattr(stats, "BUFFER_LIMIT", 0)  # take the sketch-bracket path
     # one value holds a third of the rows and sits at the median
     vals = [5.0] * 400 + [float(i) for i in range(400)] + [float(1000 + i) for i in range(400)]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
@@ -85,3 +91,17 @@ def test_quantiles_with_a_hot_value(spark):
     got = {r["p"]: r["q"] for r in exact_quantiles(df, ["v"], probs).collect()}
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(vals, p)))
+
+
+@pytest.mark.parametrize("limit", [0, 10 ** 9])
+def test_both_quantile_paths_agree(spark, monkeypatch, limit):
+    from mesura.functions import stats
+
+    monkeypatch.setattr(stats, "BUFFER_LIMIT", limit)
+    rng = np.random.default_rng(5)
+    vals = np.concatenate([rng.integers(0, 20, 1500).astype(float), rng.normal(size=700)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    probs = [0.0, 0.25, 0.5, 2 / 3, 1.0]
+    got = {r["p"]: r["q"] for r in stats.exact_quantiles(df, ["v"], probs).collect()}
+    for p in probs:
+        assert got[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
