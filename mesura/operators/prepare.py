@@ -291,48 +291,75 @@ class FittedPreparation:
                    {k: tuple(v) for k, v in d["indicator_scale"].items()})
 
 
+def _category_counts(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> dict:
+    """Per column: {value: count} of non-null values and the NULL count, from one
+    value-count query (at most ``limit`` + 1 values per column come back)."""
+    pairs = long_values(df, columns, as_double=False, keep_nulls=True)
+    counts = pairs.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy("columna").orderBy(F.col("valor").asc_nulls_first())
+    rows = (counts.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= limit + 2)
+            .select("columna", "valor", "cnt").collect())
+    out = {n: {"values": {}, "nulls": 0} for n in columns}
+    for r in rows:
+        if r["valor"] is None:
+            out[r["columna"]]["nulls"] = int(r["cnt"])
+        else:
+            out[r["columna"]]["values"][r["valor"]] = int(r["cnt"])
+    for n, d in out.items():
+        if len(d["values"]) > limit:
+            raise TooManyCategories(f"column {n!r} has over {limit} categories")
+    return out
+
+
 def fit_preparation(df: DataFrame, features: Sequence[str]) -> FittedPreparation:
     """Learns the preparation from ``df`` (training rows only).
 
     Numeric features: mean fill, then scaling by the mean and population std of
     the filled column.  Categorical features: mode fill, one indicator per known
     value (one column when there are two; unseen values give all zeros), each
-    indicator scaled by its own mean and std.  Two aggregates and one vocabulary
-    query; everything returned is bounded by the number of features and values.
+    indicator scaled by its own mean and std.  One aggregate for the numeric
+    features and one value-count query for the categorical ones; everything
+    returned is bounded by the number of features and known values.
     """
     present = [f for f in features if f in df.columns]
     numeric = [f for f in present if is_numeric_type(df.schema[f].dataType)]
     categorical = [f for f in present if f not in numeric]
     numeric_scale: dict[str, tuple[float, float]] = {}
     means: dict[str, float | None] = {}
-    if numeric:
-        rows = column_moments(df, numeric, measures=("media", "var_pop")).collect()
-        total = df.count()
-        for r in rows:
-            means[r["columna"]] = r["media"]
-            var = r["var_pop"]
-            # Filling with the mean keeps the mean and scales the variance by n_present / n.
-            var_filled = (var * r["n"] / total) if var is not None and total else None
-            sd = var_filled ** 0.5 if var_filled else 0.0
-            numeric_scale[r["columna"]] = (r["media"] if r["media"] is not None else 0.0,
-                                           sd if sd > 0 else 1.0)
-            if means[r["columna"]] is None:
-                means[r["columna"]] = 0.0
-    fills = fit_modes(df, [c_ for c_ in categorical])
-    filled = impute_mode(df.select(*[c(x) for x in categorical]), categorical, fills) if categorical else None
-    vocab = fit_vocabularies(filled, categorical) if categorical else {}
-    prep = FittedPreparation(numeric, categorical, means, numeric_scale, fills, vocab)
-    ensure_case_sensitive(df, prep.output_names)
+    aggs = [F.count(F.lit(1)).alias("filas")]
+    for i, n in enumerate(numeric):
+        v = value(df, n, True)
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.var_pop(v).alias(f"v{i}")]
+    row = df.agg(*aggs).first()
+    total = row["filas"]
+    for i, n in enumerate(numeric):
+        mean, var, cnt = row[f"m{i}"], row[f"v{i}"], row[f"n{i}"]
+        means[n] = mean if mean is not None else 0.0
+        # Filling with the mean keeps the mean and scales the variance by n_present / n.
+        var_filled = (var * cnt / total) if var is not None and total else None
+        sd = var_filled ** 0.5 if var_filled else 0.0
+        numeric_scale[n] = (mean if mean is not None else 0.0, sd if sd > 0 else 1.0)
+    fills: dict[str, str | None] = {}
+    vocab: dict[str, list[str]] = {}
+    indicator_scale: dict[str, tuple[float, float]] = {}
     if categorical:
-        inds = []
+        counts = _category_counts(df, categorical)
         for col in categorical:
-            for name, v in prep.indicator_columns(col):
-                inds.append((c(col).cast("string") == v).cast("double").alias(name))
-        ind_df = filled.select(*inds)
-        if ind_df.columns:
-            prep.indicator_scale = fit_scaling(ind_df, ind_df.columns)
-            prep.indicator_scale = {k: (m if m is not None else 0.0, s)
-                                    for k, (m, s) in prep.indicator_scale.items()}
+            vals = counts[col]["values"]
+            mode = min(vals, key=lambda v: (-vals[v], v.encode("utf-8"))) if vals else None
+            fills[col] = mode
+            vocab[col] = sorted(vals, key=lambda v: v.encode("utf-8"))
+            filled = dict(vals)
+            if mode is not None:
+                filled[mode] += counts[col]["nulls"]
+            for v in vocab[col]:
+                p = filled[v] / total if total else 0.0
+                sd = (p * (1 - p)) ** 0.5
+                indicator_scale[one_hot_name(col, v)] = (p, sd if sd > 0 else 1.0)
+    prep = FittedPreparation(numeric, categorical, means, numeric_scale, fills, vocab)
+    prep.indicator_scale = {name: indicator_scale[name] for col in categorical
+                            for name, _ in prep.indicator_columns(col)}
+    ensure_case_sensitive(df, prep.output_names)
     return prep
 
 
