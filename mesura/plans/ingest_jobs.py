@@ -69,3 +69,17 @@ SELECT archivo, linea, f[1]::DOUBLE AS area, f[2]::DOUBLE AS perimetro, f[3]::DO
        CASE f[8]::BIGINT WHEN 1 THEN 'Kama' WHEN 2 THEN 'Rosa' WHEN 3 THEN 'Canadiense' END AS clase
 FROM ok
 """
+
+
+def loan_validate_table(spark: SparkSession, folder: str) -> DataFrame:
+    """regla, valor, minimo, cumple: whether the loan table has enough columns and rows to analyse."""
+    from mesura.sources.csv import validate_table
+
+    return validate_table(read_table(spark, folder, "loan_applications"))
+
+
+def grain_column_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """posicion, columna, vacia, repetida for every grain column."""
+    from mesura.sources.csv import column_issues
+
+    return column_issues(read_table(spark, folder, "grain_measurements"))
