@@ -291,7 +291,7 @@ class FittedPreparation:
                    {k: tuple(v) for k, v in d["indicator_scale"].items()})
 
 
-def _category_counts(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> dict:
+def category_counts(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> dict:
     """Per column: {value: count} of non-null values and the NULL count, from one
     value-count query (at most ``limit`` + 1 values per column come back)."""
     pairs = long_values(df, columns, as_double=False, keep_nulls=True)
@@ -343,7 +343,7 @@ def fit_preparation(df: DataFrame, features: Sequence[str]) -> FittedPreparation
     vocab: dict[str, list[str]] = {}
     indicator_scale: dict[str, tuple[float, float]] = {}
     if categorical:
-        counts = _category_counts(df, categorical)
+        counts = category_counts(df, categorical)
         for col in categorical:
             vals = counts[col]["values"]
             mode = min(vals, key=lambda v: (-vals[v], v.encode("utf-8"))) if vals else None

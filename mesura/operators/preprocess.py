@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mesura.functions.columns import c, is_missing, is_numeric_type
+from mesura.functions.columns import c, is_missing, is_numeric_type, value
 from mesura.operators import prepare
 from mesura.operators.profile import table_overview
 
@@ -28,11 +28,11 @@ class Preprocessed:
     target_labels: list[str] | None
 
 
-def _missing_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    if not columns:
-        return {}
-    row = df.agg(*[F.count_if(is_missing(df, n)).alias(f"z{i}") for i, n in enumerate(columns)]).first()
-    return {n: int(row[f"z{i}"]) for i, n in enumerate(columns)}
+def prepare_duplicates(df: DataFrame, key: str) -> int:
+    """Rows that repeat an earlier row in every column but the key."""
+    from mesura.operators.profile import duplicate_count
+
+    return int(duplicate_count(df, [key]).first()["duplicados"])
 
 
 def preprocess(df: DataFrame, key: str, target: str, features: Sequence[str]) -> Preprocessed:
@@ -51,20 +51,30 @@ def preprocess(df: DataFrame, key: str, target: str, features: Sequence[str]) ->
 
     numeric = [f for f in present if is_numeric_type(table.schema[f].dataType)]
     text = [f for f in present if f not in numeric]
-    missing = _missing_counts(table, numeric + text)
-    means = prepare.fit_means(table, numeric)
+    # One aggregate for the numeric features (missing cells and means) ...
+    aggs = [F.count(F.lit(1)).alias("filas")]
+    for i, n in enumerate(numeric):
+        aggs += [F.count_if(is_missing(table, n)).alias(f"z{i}"), F.avg(value(table, n, True)).alias(f"m{i}")]
+    row = table.agg(*aggs).first()
+    missing = {n: int(row[f"z{i}"]) for i, n in enumerate(numeric)}
+    means = {n: row[f"m{i}"] for i, n in enumerate(numeric)}
+    # ... and one value-count query for the text ones (missing cells, modes, vocabularies).
+    counts = prepare.category_counts(table, text) if text else {}
+    fills, vocab = {}, {}
+    for n in text:
+        vals = counts[n]["values"]
+        missing[n] = counts[n]["nulls"]
+        fills[n] = min(vals, key=lambda v: (-vals[v], v.encode("utf-8"))) if vals else None
+        vocab[n] = sorted(vals, key=lambda v: v.encode("utf-8"))
     table = prepare.impute_mean(table, numeric, means)
     log += [("imputar_media", n, missing[n], None if means[n] is None else repr(means[n])) for n in numeric]
-    fills = prepare.fit_modes(table, text)
     table = prepare.impute_mode(table, text, fills)
     log += [("imputar_moda", n, missing[n], fills[n]) for n in text]
 
-    before = table
+    removed = prepare_duplicates(table, key)
     table = prepare.deduplicate(table, key).cache()
-    removed = before.count() - table.count()
     log.append(("duplicados", None, removed, None))
 
-    vocab = prepare.fit_vocabularies(table, text) if text else {}
     binary = [n for n in text if len(vocab[n]) <= 2]
     multi = [n for n in text if len(vocab[n]) > 2]
     table = prepare.encode_binary(table, binary, {n: vocab[n] for n in binary})
