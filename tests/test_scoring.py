@@ -51,3 +51,18 @@ def test_roundtrip_predictions_agree(spark, small_dir):
     rows = sj.loan_model_roundtrip(spark, small_dir).collect()
     assert rows and all(r["prediccion_guardada"] == r["prediccion_recargada"] for r in rows)
     assert {r["modelo"] for r in rows} == {"KNN", "Árbol de decisión", "Random Forest", "Regresión logística"}
+
+
+def test_write_scored_batch_and_strict_mode(spark, small_dir, tmp_path):
+    cases = spark.read.parquet(small_dir + "/new_applications.parquet")
+    scored = sj.loan_score_new_cases_batch(spark, small_dir)
+    out, quarantine = str(tmp_path / "aceptados"), str(tmp_path / "cuarentena")
+    sj.write_scored_batch(scored, cases, out, quarantine)
+    good = spark.read.option("header", True).csv(out)
+    bad = spark.read.parquet(quarantine)
+    assert "prediccion" in good.columns and set(cases.columns) <= set(good.columns)
+    assert good.count() + bad.count() == cases.select("caso_id").distinct().count()
+    assert bad.where("error is null").count() == 0
+    if bad.count():
+        with pytest.raises(ValueError):
+            sj.write_scored_batch(scored, cases, out, quarantine, strict=True)
