@@ -61,3 +61,48 @@ def test_whitespace_rules(spark):
                                                                  keep=["archivo", "linea"]).collect()}
     assert [k for k, r in sorted(out.items()) if r["valida"]] == [1, 6]
     assert out[1]["area"] == 1.0 and out[1]["codigo"] == 2
+
+
+def _parse_in_python(text):
+    """The upload rules applied file by file in plain Python, as a brute-force check."""
+    import re
+
+    lines = text.replace("\r\n", "\n").split("\n")
+    if lines and lines[-1] == "":
+        lines = lines[:-1]
+    header = lines[0] if lines else ""
+    sep = ";" if ";" in header else ","
+    raw = header.split(sep)
+    names, seen = [], {}
+    for n in raw:
+        k = seen.get(n, 0)
+        names.append(n if k == 0 else f"{n}.{k}")
+        seen[n] = k + 1
+    body = lines[1:]
+    out = []
+    for j, name in enumerate(names):
+        vals = []
+        for line in body:
+            f = line.split(sep)
+            v = f[j] if j < len(f) else None
+            vals.append(None if v is None or v in uploads.NULL_TOKENS else v)
+        present = [v for v in vals if v is not None]
+        if not present:
+            tipo = "double"
+        elif all(re.match(uploads.INTEGER_PATTERN, v) for v in present):
+            tipo = "bigint"
+        elif all(re.match(uploads.DECIMAL_PATTERN, v) for v in present):
+            tipo = "double"
+        else:
+            tipo = "string"
+        out.append((j + 1, name, tipo, len(vals) - len(present), len(body), len(names) >= 2 and len(body) >= 1))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_uploads_match_python_parse(spark, folder, request):
+    d = request.getfixturevalue(folder)
+    files = spark.read.parquet(d + "/uploaded_files.parquet").select("archivo_id", "contenido").collect()
+    want = sorted((f["archivo_id"], *row) for f in files for row in _parse_in_python(f["contenido"]))
+    got = sorted(tuple(r) for r in ij.uploaded_csv_columns(spark, d).collect())
+    assert got == want
