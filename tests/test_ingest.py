@@ -106,3 +106,31 @@ def test_uploads_match_python_parse(spark, folder, request):
     want = sorted((f["archivo_id"], *row) for f in files for row in _parse_in_python(f["contenido"]))
     got = sorted(tuple(r) for r in ij.uploaded_csv_columns(spark, d).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_suggested_targets_match_python(spark, folder, request):
+    d = request.getfixturevalue(folder)
+    files = spark.read.parquet(d + "/uploaded_files.parquet").select("archivo_id", "contenido").collect()
+    want = {}
+    for f in files:
+        cols = _parse_in_python(f["contenido"])
+        if not cols or not cols[0][5]:
+            continue
+        text = f["contenido"].replace("\r\n", "\n").split("\n")
+        if text[-1] == "":
+            text = text[:-1]
+        sep = ";" if ";" in text[0] else ","
+        rows = [line.split(sep) for line in text[1:]]
+        usable = []
+        for pos, name, tipo, nulos, filas, _ok in cols:
+            vals = [r[pos - 1] if pos - 1 < len(r) else None for r in rows]
+            vals = [v for v in vals if v is not None and v not in uploads.NULL_TOKENS]
+            keys = {v if tipo == "string" else float(v) for v in vals}
+            ident = name.strip().lower() in IDENTIFIER_NAMES or (filas > 1 and len(keys) == filas)
+            if not ident and nulos < filas:
+                usable.append(name)
+        objetivo = usable[-1] if usable else cols[-1][1]
+        want[f["archivo_id"]] = (objetivo, [n for n in usable if n != objetivo])
+    got = {r["archivo_id"]: (r["objetivo"], list(r["variables"])) for r in ij.uploaded_csv_targets(spark, d).collect()}
+    assert got == want
