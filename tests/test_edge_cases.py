@@ -105,3 +105,18 @@ def test_both_quantile_paths_agree(spark, monkeypatch, limit):
     got = {r["p"]: r["q"] for r in stats.exact_quantiles(df, ["v"], probs).collect()}
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
+
+
+def test_binary_and_one_hot_encoding(spark):
+    from mesura.operators import prepare
+
+    rows = [(1, "No", "Vivienda"), (2, "Sí", "vivienda"), (3, "No", " Vivienda"), (4, "Sí", "Auto")]
+    df = spark.createDataFrame(rows, "k long, extra string, motivo string")
+    enc = prepare.encode_binary(df, ["extra", "motivo"])
+    got = {r["k"]: r for r in enc.collect()}
+    assert dict(enc.dtypes)["extra"] == "int" and dict(enc.dtypes)["motivo"] == "string"
+    assert got[1]["extra"] == 0 and got[2]["extra"] == 1  # 'No' sorts before 'Sí'
+    hot = prepare.encode_one_hot(df, ["motivo"])
+    names = [c for c in hot.columns if c.startswith("motivo_")]
+    assert names == ["motivo_ Vivienda", "motivo_Auto", "motivo_Vivienda", "motivo_vivienda"]
+    assert all(sum(r[n] for n in names) == 1 for r in hot.collect())
