@@ -120,3 +120,19 @@ def test_binary_and_one_hot_encoding(spark):
     names = [c for c in hot.columns if c.startswith("motivo_")]
     assert names == ["motivo_ Vivienda", "motivo_Auto", "motivo_Vivienda", "motivo_vivienda"]
     assert all(sum(r[n] for n in names) == 1 for r in hot.collect())
+
+
+def test_empty_table(spark):
+    empty = spark.createDataFrame([], "k long, x double, t string")
+    nulls = {r["columna"]: r for r in profile.null_counts(empty).collect()}
+    assert nulls["x"]["nulos"] == 0 and nulls["x"]["porcentaje"] is None
+    over = profile.table_overview(empty, ["k"]).first()
+    assert (over["filas"], over["columnas"], over["nulos"], over["duplicados"]) == (0, 3, 0, 0)
+    desc = profile.describe_numeric(empty, ["x"]).first()
+    assert desc["conteo"] == 0 and desc["media"] is None and desc["mediana"] is None
+    assert outliers.sigma_outliers(empty, ["x"]).count() == 0
+    assert profile.histogram(empty, ["x"]).count() == 0
+    head = profile.head_tail(spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b")], "k long, x double, t string"),
+                             "k", 5).collect()
+    assert sorted((r["extremo"], r["orden"], r["k"]) for r in head) == [
+        ("fin", 1, 2), ("fin", 2, 1), ("inicio", 1, 1), ("inicio", 2, 2)]
