@@ -154,6 +154,21 @@ def identify_languages(df: DataFrame, id_col: str, text_col: str, filters: Langu
     return rows.mapInPandas(predict, f"id {rows.schema['id'].dataType.simpleString()}, language string, score double")
 
 
+def in_known_language(df: DataFrame, text_col: str, filters: LanguageFilters, least_score: float = 0.1) -> DataFrame:
+    """The rows, with all their columns, whose text is in one of the learned languages.
+
+    Texts that are null, hold no letter or know fewer than ``least_score`` of the language's n-grams go.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(filters)
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        found = [shared.value.predict(text) for text in texts]
+        return pd.Series([language != UNKNOWN and score >= least_score for language, score in found], dtype=bool)
+
+    return df.where(known(F.col(text_col)))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicts every document's language; a quarter of the documents, picked by id, is held out of learning."""
     docs = read_table(spark, folder, "documents")
