@@ -15,6 +15,11 @@ def _located(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def make_folder(uri: str) -> None:
+    fs, path = _located(uri)
+    fs.create_dir(path, recursive=True)
+
+
 def write_file(uri: str, parts: list[bytes]) -> None:
     """Write under a name of its own, then give it its final name: a repeated or lost task leaves no half file."""
     fs, path = _located(uri)

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mesura.llm.files import open_file, write_file
+from mesura.llm.files import make_folder, open_file, write_file
 from mesura.llm.scratch import Scratch, by_key
 from mesura.session import scratch_path
 from mesura.sources.tables import read_table
@@ -65,6 +65,7 @@ def write_archives(df: DataFrame, id_col: str, url_col: str, text_col: str, leas
     """
     spark = df.sparkSession
     folder = scratch_path(spark, "archives")
+    make_folder(folder)
     rows = df.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                      F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("payload"))
     keyed = rows.where("id is not null").select("id", F.sha2("payload", 256).alias("same"), F.length("payload").alias("n"))
@@ -81,9 +82,9 @@ def write_archives(df: DataFrame, id_col: str, url_col: str, text_col: str, leas
                 if size >= ARCHIVE:
                     write_file(f"{folder}/part-{part:06d}-{number:06d}.warc", parts)
                     parts, size, number = [], 0, number + 1
-        if parts or not part:
+        if parts:
             write_file(f"{folder}/part-{part:06d}-{number:06d}.warc", parts)
-        yield pd.DataFrame({"files": [number + 1]})
+        yield pd.DataFrame({"files": [number + bool(parts)]})
 
     named = rows.join(revisits.distinct(), "id", "left").withColumn("id", F.col("id").cast("string"))
     Scratch(spark, "archives-list").save(named.mapInPandas(write, "files long"))
