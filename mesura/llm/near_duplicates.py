@@ -27,6 +27,8 @@ from mesura.sources.tables import read_table
 HASHES = 256
 BATCH = 32  # signature values compared before the next look at the odds
 BLOCK = 256  # documents compared with each other in one go
+#: Up to this many ids (about 200 MB) are sent to the texts; for more, the texts are shuffled to the ids.
+BROADCAST_IDS = 2_000_000
 WORDS_AT_ONCE = 1 << 16
 SHINGLES_AT_ONCE = 512
 
@@ -225,7 +227,10 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     clouds = connected_components(spark, touching.select("id", "leader").distinct(), "id", "leader")
     clouds = scratch.save(clouds.select(F.col("node").alias("id"), F.col("component").alias("cloud")))
     blocks = clouds.groupBy("cloud").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = scratch.save(_with_sets(docs.join(clouds.join(blocks, "cloud"), "id"), shingle_words))
+    wanted = scratch.save(clouds.join(blocks, "cloud"))
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    members = scratch.save(_with_sets(docs.join(wanted, "id"), shingle_words))
 
     own_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     placed = members.withColumn("own", own_block).withColumn("part", F.lit(-1))
