@@ -35,7 +35,8 @@ def feature_errors(df: DataFrame, numeric: Sequence[str], categorical: dict[str,
         if name in numeric:
             raw = c(name).cast("string")
             missing = raw.isNull() | (F.trim(raw) == "") | (F.lower(F.trim(raw)) == "nan")
-            bad = ~numeric_text(raw).rlike(NUMBER_PATTERN)
+            endless = F.abs(numeric_text(raw).try_cast("double")) == float("inf")  # as 1e999
+            bad = ~numeric_text(raw).rlike(NUMBER_PATTERN) | endless
             checks.append(F.when(missing, F.lit(f"falta:{name}")).when(bad, F.lit(f"no_numerico:{name}")))
         elif name in categorical:
             known = F.array(*[F.lit(v) for v in categorical[name]])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mesura.functions.columns import c, is_missing, is_numeric_type, value
 from mesura.operators import evaluate
 from mesura.operators.outliers import sigma_outliers
+from mesura.session import scratch_path
 from mesura.sources.tables import read_table, registry_entries, table_exists
 
 STATE_OK, STATE_NO_TABLE, STATE_NO_FEATURES, STATE_EMPTY_TARGET = "ok", "sin_tabla", "sin_variables", "objetivo_vacio"
@@ -33,7 +34,7 @@ def registered_detect_task(spark: SparkSession, folder: str) -> DataFrame:
     """dataset, objetivo, distintos, tarea ('clasificacion' / 'regresion') per registered table."""
     parts = []
     for spec in registry_entries(spark, folder):
-        if not table_exists(folder, spec.name):
+        if not table_exists(spark, folder, spec.name):
             continue
         t = read_table(spark, folder, spec.name)
         if spec.target not in t.columns:
@@ -63,7 +64,7 @@ def registration_states(spark: SparkSession, folder: str) -> list[tuple]:
     """(nombre, estado, variables, filas, table, spec, present) per registry entry."""
     out = []
     for spec in registry_entries(spark, folder):
-        if not table_exists(folder, spec.name):
+        if not table_exists(spark, folder, spec.name):
             out.append((spec.name, STATE_NO_TABLE, 0, 0, None, spec, []))
             continue
         t = read_table(spark, folder, spec.name)
@@ -83,7 +84,11 @@ def registration_states(spark: SparkSession, folder: str) -> list[tuple]:
 
 def registered_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """nombre, estado, variables, filas for every registry entry."""
-    rows = [(n, s, v, f) for n, s, v, f, *_ in registration_states(spark, folder)]
+    return _state_rows(spark, registration_states(spark, folder))
+
+
+def _state_rows(spark: SparkSession, states: list[tuple]) -> DataFrame:
+    rows = [(n, s, v, f) for n, s, v, f, *_ in states]
     return spark.createDataFrame(rows, "nombre string, estado string, variables int, filas bigint")
 
 
@@ -91,7 +96,8 @@ def write_registered(spark: SparkSession, folder: str, out_folder: str) -> DataF
     """Writes each 'ok' dataset as Parquet (key, features in list order, target) with
     its key, target and task recorded in column metadata; a new registration of
     a name replaces the earlier one.  Returns the registration states."""
-    for name, state, _v, _f, t, spec, present in registration_states(spark, folder):
+    states = registration_states(spark, folder)
+    for name, state, _v, _f, t, spec, present in states:
         if state != STATE_OK:
             continue
         roles = {spec.key: {"rol": "clave"}, spec.target: {"rol": "objetivo", "tarea": spec.task}}
@@ -99,7 +105,13 @@ def write_registered(spark: SparkSession, folder: str, out_folder: str) -> DataF
         cols += [c(f).alias(f, metadata={"rol": "variable"}) for f in present]
         cols.append(c(spec.target).alias(spec.target, metadata=roles[spec.target]))
         t.select(*cols).write.mode("overwrite").parquet(f"{out_folder.rstrip('/')}/{name}")
-    return registered_datasets(spark, folder)
+    return _state_rows(spark, states)
+
+
+def register_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Registers every dataset: writes the usable ones with their roles to a fresh shared folder and
+    returns nombre, estado, variables, filas of all."""
+    return write_registered(spark, folder, scratch_path(spark, "registered"))
 
 
 def analyze_many(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +120,7 @@ def analyze_many(spark: SparkSession, folder: str) -> DataFrame:
     schema = "dataset string, columna string, media double, varianza double, desv double, atipicos bigint, error string"
     for spec in registry_entries(spark, folder):
         try:
-            if not table_exists(folder, spec.name):
+            if not table_exists(spark, folder, spec.name):
                 raise LookupError("sin_tabla")
             t = read_table(spark, folder, spec.name)
             wanted = [f for f in list(spec.features) + [spec.target] if f in t.columns and f != spec.key]
@@ -116,9 +128,11 @@ def analyze_many(spark: SparkSession, folder: str) -> DataFrame:
             if not cols:
                 continue
             s = sigma_outliers(t, cols, 2.0)
-            parts.append(s.select(F.lit(spec.name).alias("dataset"), "columna", "media",
-                                  (F.col("desv") * F.col("desv")).alias("varianza"), "desv", "atipicos",
-                                  F.lit(None).cast("string").alias("error")))
+            figures = s.select(F.lit(spec.name).alias("dataset"), "columna", "media",
+                               (F.col("desv") * F.col("desv")).alias("varianza"), "desv", "atipicos",
+                               F.lit(None).cast("string").alias("error"))
+            # One row per column; computed here, so that a file that cannot be read fails this dataset only.
+            parts.append(spark.createDataFrame(figures.collect(), schema))
         except Exception as exc:  # the failing dataset is reported, the others go on
             reason = str(exc) if isinstance(exc, LookupError) else type(exc).__name__
             parts.append(spark.createDataFrame([(spec.name, None, None, None, None, None, reason.strip("'"))], schema))
@@ -137,7 +151,7 @@ def analysis_summary(spark: SparkSession, folder: str) -> DataFrame:
                        F.coalesce(F.col("exactitud"), F.col("r2")).alias("metrica")))
     parts = []
     for spec in registry_entries(spark, folder):
-        if not table_exists(folder, spec.name):
+        if not table_exists(spark, folder, spec.name):
             continue
         t = read_table(spark, folder, spec.name)
         present = _present(spec, t)

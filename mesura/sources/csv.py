@@ -39,8 +39,8 @@ def header_names(names: Sequence[str]) -> list[str]:
 def scan_csv(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
     """A header CSV file or folder as a typed DataFrame."""
     sep = sep or detect_separator(spark, path)
-    first = spark.read.text(path).limit(1).collect()
-    names = header_names(first[0][0].split(sep)) if first else []
+    first = spark.read.option("sep", sep).csv(path).first()
+    names = header_names([name or "" for name in first]) if first else []
     raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
     raw = raw.toDF(*names) if len(raw.columns) == len(names) else raw
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
@@ -50,7 +50,7 @@ def scan_csv(spark: SparkSession, path: str, sep: str | None = None) -> DataFram
     for i, n in enumerate(text.columns):
         v = c(n)
         checks += [F.count(v).alias(f"n{i}"),
-                   F.bool_and(F.when(v.isNotNull(), v.rlike(INTEGER_PATTERN))).alias(f"i{i}"),
+                   F.bool_and(F.when(v.isNotNull(), v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull())).alias(f"i{i}"),
                    F.bool_and(F.when(v.isNotNull(), v.rlike(DECIMAL_PATTERN))).alias(f"d{i}")]
     row = text.agg(*checks).first() if checks else None
     cols = []

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,11 +17,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def table_exists(folder: str, name: str) -> bool:
-    path = table_path(folder, name)
-    if "://" in path:
-        return True
-    return os.path.exists(path)
+def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder, on any file system that Spark reads, has the table."""
+    try:
+        read_table(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 @dataclass(frozen=True)

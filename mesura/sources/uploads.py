@@ -48,11 +48,12 @@ def header_names(df: DataFrame, id_col: str = "archivo_id", text_col: str = "con
 
 
 def cells(parsed: DataFrame) -> DataFrame:
-    """``(id, fila, posicion, valor)`` for every data row and header column; null tokens become NULL."""
+    """``(id, fila, posicion, valor)`` for every data row and header column; null tokens and fields
+    that a short row lacks become NULL."""
     rows = parsed.select("id", "sep", "names", F.posexplode("body").alias("fila", "line"))
     fields = F.expr("split(line, sep, -1)")
     width = F.size("names")
-    per_col = F.transform(F.sequence(F.lit(1), width), lambda j: F.element_at(fields, j))
+    per_col = F.transform(F.sequence(F.lit(1), width), lambda j: F.try_element_at(fields, j))
     out = rows.select("id", "fila", F.posexplode(per_col).alias("p", "valor"))
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
     return out.select("id", "fila", (F.col("p") + 1).cast("int").alias("posicion"),
@@ -82,13 +83,14 @@ def describe_uploads(df: DataFrame, id_col: str = "archivo_id", text_col: str =
 
 def upload_issues(described: DataFrame, id_col: str = "archivo_id") -> DataFrame:
     """Per file: the rejection reason (if any), all-null columns and repeated headers."""
-    d = described
+    d, names = described, F.collect_list("columna")
+    repeated = F.filter(names, lambda x: x.rlike(r"\.[0-9]+$") & F.array_contains(
+        names, F.regexp_replace(x, r"\.[0-9]+$", "")))
     return d.groupBy(id_col).agg(
         F.first("filas").alias("filas"), F.count(F.lit(1)).alias("columnas"),
         F.sort_array(F.collect_list(F.when((F.col("filas") > 0) & (F.col("nulos") == F.col("filas")),
                                            F.col("columna")))).alias("columnas_vacias"),
-        F.sort_array(F.collect_list(F.when(F.col("columna").rlike(r"\.[0-9]+$"), F.col("columna"))))
-        .alias("encabezados_repetidos"),
+        F.sort_array(repeated).alias("encabezados_repetidos"),
     ).withColumn("motivo", F.when(F.col("columnas") < 2, F.lit("menos_de_2_columnas"))
                  .when(F.col("filas") < 1, F.lit("sin_filas")))
 
@@ -101,7 +103,9 @@ def suggest_targets(df: DataFrame, id_col: str = "archivo_id", text_col: str = "
     described = describe_uploads(df, id_col, text_col).withColumnRenamed(id_col, "id")
     cl = cells(parsed).join(described.select("id", "posicion", "tipo"), ["id", "posicion"])
     # numbers compare as numbers, text as text
-    key = F.when(F.col("tipo") == "string", F.col("valor")).otherwise(F.col("valor").cast("double").cast("string"))
+    whole = F.coalesce(F.col("valor").try_cast("decimal(38,0)").cast("string"), F.col("valor"))
+    key = (F.when(F.col("tipo") == "string", F.col("valor")).when(F.col("tipo") == "bigint", whole)
+           .otherwise(F.col("valor").try_cast("double").cast("string")))
     distinct = (cl.where(F.col("valor").isNotNull()).select("id", "posicion", key.alias("k")).distinct()
                 .groupBy("id", "posicion").agg(F.count(F.lit(1)).alias("distintos")))
     names = F.array(*[F.lit(n) for n in identifier_names])
@@ -130,7 +134,7 @@ def parse_whitespace_lines(df: DataFrame, names: Sequence[str], text_col: str =
                            keep: Sequence[str] = ()) -> DataFrame:
     """Splits each line on runs of whitespace; a line parses when it has exactly
     ``len(names)`` fields, all numbers and the last an integer.  Adds ``valida``
-    and the typed fields (doubles, the last as bigint)."""
+    and the typed fields (doubles, the last as bigint, null beyond its range)."""
     fields = F.split(F.regexp_replace(c(text_col), r"^\s+|\s+$", ""), r"\s+", -1)
     n = len(names)
     out = df.select(*[c(k) for k in keep], fields.alias("__f"))
@@ -139,5 +143,5 @@ def parse_whitespace_lines(df: DataFrame, names: Sequence[str], text_col: str =
     out = out.withColumn("valida", F.coalesce(ok, F.lit(False)))
     typed = [F.when(F.col("valida"), F.element_at("__f", i + 1).cast("double")).alias(nm)
              for i, nm in enumerate(names[:-1])]
-    typed.append(F.when(F.col("valida"), F.element_at("__f", n).cast("bigint")).alias(names[-1]))
+    typed.append(F.when(F.col("valida"), F.element_at("__f", n).try_cast("bigint")).alias(names[-1]))
     return out.select(*[c(k) for k in keep], "valida", *typed)

@@ -12,8 +12,9 @@ from mesura.session import scratch_path
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Header CSV, one folder per value of ``partition_by``; NULL is an empty field."""
-    writer = df.write.mode(mode).option("header", True)
+    """Header CSV, one folder per value of ``partition_by``; NULL is an empty field, spaces around values stay."""
+    writer = (df.write.mode(mode).option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
