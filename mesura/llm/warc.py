@@ -71,7 +71,9 @@ def write_archives(df: DataFrame, id_col: str, url_col: str, text_col: str, leas
     keyed = rows.where("id is not null").select("id", F.sha2("payload", 256).alias("same"), F.length("payload").alias("n"))
     repeated = (keyed.where(F.col("n") >= least_bytes).groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("k"))
                 .where("k > 1").drop("k"))
-    revisits = keyed.join(repeated, "same").where("id != first").select("id", F.col("first").cast("string").alias("first"))
+    # Written first, so that its size is known and few revisits are sent to the pages instead of shuffling these.
+    revisits = Scratch(spark, "revisits").save(
+        keyed.join(repeated, "same").where("id != first").select("id", F.col("first").cast("string").alias("first")).distinct())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number, parts, size = TaskContext.get().partitionId(), 0, [], 0
@@ -86,7 +88,7 @@ def write_archives(df: DataFrame, id_col: str, url_col: str, text_col: str, leas
             write_file(f"{folder}/part-{part:06d}-{number:06d}.warc", parts)
         yield pd.DataFrame({"files": [number + bool(parts)]})
 
-    named = rows.join(revisits.distinct(), "id", "left").withColumn("id", F.col("id").cast("string"))
+    named = rows.join(revisits, "id", "left").withColumn("id", F.col("id").cast("string"))
     Scratch(spark, "archives-list").save(named.mapInPandas(write, "files long"))
     return folder
 
