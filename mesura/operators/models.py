@@ -97,7 +97,7 @@ def fit_prepare(train: DataFrame, key: str, target: str, features: Sequence[str]
     return prep, prepare_rows(train, key, target, prep, labels)
 
 
-def _depth(d):
+def tree_depth(d: int | None) -> int:
     return MAX_DEPTH if d is None else int(d)
 
 
@@ -106,13 +106,13 @@ def estimator(family: str, params: dict, classification: bool, n_train: int, n_c
     """The MLlib estimator of a family setting (KNN has none)."""
     if family == TREE_NAME:
         cls = DecisionTreeClassifier if classification else DecisionTreeRegressor
-        return cls(featuresCol="features", labelCol="y", maxDepth=_depth(params.get("max_depth")),
+        return cls(featuresCol="features", labelCol="y", maxDepth=tree_depth(params.get("max_depth")),
                    minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=MAX_BINS, seed=SEED,
                    maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     if family == FOREST_NAME:
         cls = RandomForestClassifier if classification else RandomForestRegressor
         return cls(featuresCol="features", labelCol="y", numTrees=int(params.get("n_estimators", 100)),
-                   maxDepth=_depth(params.get("max_depth")),
+                   maxDepth=tree_depth(params.get("max_depth")),
                    minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=FOREST_BINS,
                    featureSubsetStrategy="sqrt" if classification else "all", seed=seed,
                    bootstrap=True, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
@@ -150,8 +150,8 @@ class FittedModel:
     knn_train: DataFrame | None = None
     extra: dict = field(default_factory=dict)
 
-    def predict(self, prepared: DataFrame) -> DataFrame:
-        """``(id, pred)`` plus ``prob`` (array, classification) for prepared rows."""
+    def predict(self, prepared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``(id, pred)`` plus ``prob`` (array, classification) and the columns ``keep`` for prepared rows."""
         if self.family == KNN_NAME:
             k = int(self.params["n_neighbors"])
             weights = self.params.get("weights", "uniform")
@@ -163,13 +163,13 @@ class FittedModel:
             prob_arr = probs.groupBy("qid").agg(
                 F.transform(F.array_sort(F.collect_list(F.struct("clase", "probabilidad"))),
                             lambda s: s["probabilidad"]).alias("prob"))
-            return (votes.join(prob_arr, "qid").select(F.col("qid").alias("id"),
-                                                       F.col("prediccion").alias("pred"), "prob"))
+            found = votes.join(prob_arr, "qid").select(F.col("qid").alias("id"), F.col("prediccion").alias("pred"), "prob")
+            return found.join(prepared.select("id", *keep), "id") if keep else found
         out = self.model.transform(prepared)
         cols = [F.col("id"), F.col("prediction").alias("pred")]
         if self.classification:
             cols.append(vector_to_array("probability").alias("prob"))
-        return out.select(*cols)
+        return out.select(*cols, *keep)
 
     def decode(self, pred_col: str = "pred"):
         if not self.classification:
@@ -191,28 +191,6 @@ def fit_model(family: str, params: dict, train: DataFrame, classification: bool,
     return FittedModel(family, params, classification, labels, model=est.fit(data))
 
 
-def forest_chunk_predictions(chunks: list[FittedModel], prepared: DataFrame, classification: bool) -> DataFrame:
-    """``(id, pred)`` of the forest made of all trees of ``chunks`` (equal-sized forests
-    grown with different seeds): summed class votes (first class on ties), or the
-    mean of the chunk predictions for regression."""
-    from functools import reduce
-
-    parts = []
-    for i, m in enumerate(chunks):
-        out = m.model.transform(prepared)
-        val = vector_to_array("rawPrediction") if classification else F.col("prediction")
-        parts.append(out.select("id", val.alias(f"p{i}")))
-    joined = reduce(lambda a, b: a.join(b, "id"), parts)
-    if classification:
-        total = F.col("p0")
-        for i in range(1, len(chunks)):
-            total = F.zip_with(total, F.col(f"p{i}"), lambda x, y: x + y)
-        pred = (F.array_position(total, F.array_max(total)) - 1).cast("double")
-    else:
-        pred = sum(F.col(f"p{i}") for i in range(len(chunks))) / len(chunks)
-    return joined.select("id", pred.alias("pred"))
-
-
 def feature_importances(fitted: FittedModel, names: Sequence[str]) -> list[tuple[str, float]]:
     """Tree importances, or abs(coefficients) averaged over classes; none for KNN."""
     if fitted.family == KNN_NAME or fitted.model is None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mesura.functions.columns import c, is_missing
-from mesura.operators import evaluate, knn, models, selection
+from mesura.operators import evaluate, grown_trees, knn, models, selection
 from mesura.operators.prepare import fit_vocabularies
 from mesura.operators.preprocess import prepare_for_model
 from mesura.operators.split import TEST, TRAIN, stratified_split
@@ -146,9 +146,20 @@ def _loan_prepared(spark, folder):
     return spec, labels, tr.cache(), te.cache(), prep
 
 
-def _accuracy(fitted, te) -> float:
-    pred = fitted.predict(te).join(te.select("id", "y"), "id")
-    return pred.agg(F.avg((F.col("pred") == F.col("y")).cast("double"))).first()[0]
+def _tree_grid_scores(family, grid, tr, te, labels) -> list[tuple]:
+    """Accuracy, or R² and mean absolute error, of every setting of a tree family on the test rows."""
+    def score(members):
+        pred = grown_trees.predict_settings(family, grid, members, tr, te, labels is not None, labels)
+        if labels is not None:
+            found = pred.groupBy("setting").agg(F.avg((F.col("pred") == F.col("y")).cast("double")))
+        else:
+            found = evaluate.regression_metrics(pred, ["setting"], "y", "pred").select("setting", "r2", "mae")
+        return {row[0]: tuple(row[1:]) for row in found.collect()}
+
+    scores = {}
+    for found in _run_grid(grown_trees.leaf_groups(grid), score):
+        scores.update(found)
+    return [scores[i] for i in range(len(grid))]
 
 
 def _run_grid(grid, fit_score, parallel=selection.PARALLEL_FITS):
@@ -163,11 +174,9 @@ def loan_tree_classifier(spark: SparkSession, folder: str) -> DataFrame:
     spec, labels, tr, te, _ = _loan_prepared(spark, folder)
     grid = models.settings(models.CLASSIFICATION_GRIDS[models.TREE_NAME])
 
-    def fit_score(s):
-        fitted = models.fit_model(models.TREE_NAME, s, tr, True, labels)
-        return (s["max_depth"], s["min_samples_leaf"], _accuracy(fitted, te))
-
-    return spark.createDataFrame(_run_grid(grid, fit_score), "profundidad int, hoja_minima int, exactitud double")
+    scores = _tree_grid_scores(models.TREE_NAME, grid, tr, te, labels)
+    return spark.createDataFrame([(s["max_depth"], s["min_samples_leaf"], *found) for s, found in zip(grid, scores)],
+                                 "profundidad int, hoja_minima int, exactitud double")
 
 
 def loan_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +187,7 @@ def loan_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit_score(s):
         fitted = models.fit_model(models.LOGISTIC_NAME, s, tr, True, labels)
-        pred = fitted.predict(te).join(te.select("id", "y"), "id")
+        pred = fitted.predict(te, keep=["y"])
         row = pred.agg(F.avg((F.col("pred") == F.col("y")).cast("double")),
                        F.avg(F.col("prob")[positive])).first()
         return (float(s["C"]), s["class_weight"] or "none", row[0], row[1])
@@ -192,11 +201,9 @@ def grain_forest_classifier(spark: SparkSession, folder: str) -> DataFrame:
     tr, te = tr.cache(), te.cache()
     grid = models.settings(models.CLASSIFICATION_GRIDS[models.FOREST_NAME])
 
-    def fit_score(s):
-        fitted = models.fit_model(models.FOREST_NAME, s, tr, True, labels)
-        return (s["n_estimators"], s["max_depth"], s["min_samples_leaf"], _accuracy(fitted, te))
-
-    return spark.createDataFrame(_run_grid(grid, fit_score),
+    scores = _tree_grid_scores(models.FOREST_NAME, grid, tr, te, labels)
+    return spark.createDataFrame([(s["n_estimators"], s["max_depth"], s["min_samples_leaf"], *found)
+                                  for s, found in zip(grid, scores)],
                                  "arboles int, profundidad int, hoja_minima int, exactitud double")
 
 
@@ -210,12 +217,6 @@ def _student_even_odd(spark, folder):
     return spec, tr.cache(), te.cache()
 
 
-def _r2_mae(fitted, te):
-    pred = fitted.predict(te).join(te.select("id", "y"), "id").withColumn("g", F.lit(1))
-    m = evaluate.regression_metrics(pred, ["g"], "y", "pred").first()
-    return m["r2"], m["mae"]
-
-
 def student_linear_regression(spark: SparkSession, folder: str) -> DataFrame:
     """alumno_id, real, prediccion of ordinary least squares on odd-id students."""
     spec, tr, te = _student_even_odd(spark, folder)
@@ -231,11 +232,9 @@ def student_tree_regressor(spark: SparkSession, folder: str) -> DataFrame:
     spec, tr, te = _student_even_odd(spark, folder)
     grid = models.settings(models.REGRESSION_GRIDS[models.TREE_NAME])
 
-    def fit_score(s):
-        fitted = models.fit_model(models.TREE_NAME, s, tr, False, None)
-        return (s["max_depth"], s["min_samples_leaf"], _r2_mae(fitted, te)[0])
-
-    return spark.createDataFrame(_run_grid(grid, fit_score), "profundidad int, hoja_minima int, r2 double")
+    scores = _tree_grid_scores(models.TREE_NAME, grid, tr, te, None)
+    return spark.createDataFrame([(s["max_depth"], s["min_samples_leaf"], r2) for s, (r2, _) in zip(grid, scores)],
+                                 "profundidad int, hoja_minima int, r2 double")
 
 
 def student_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,12 +242,9 @@ def student_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
     spec, tr, te = _student_even_odd(spark, folder)
     grid = models.settings(models.REGRESSION_GRIDS[models.FOREST_NAME])
 
-    def fit_score(s):
-        fitted = models.fit_model(models.FOREST_NAME, s, tr, False, None)
-        r2, mae = _r2_mae(fitted, te)
-        return (s["n_estimators"], s["max_depth"], s["min_samples_leaf"], r2, mae)
-
-    return spark.createDataFrame(_run_grid(grid, fit_score),
+    scores = _tree_grid_scores(models.FOREST_NAME, grid, tr, te, None)
+    return spark.createDataFrame([(s["n_estimators"], s["max_depth"], s["min_samples_leaf"], *found)
+                                  for s, found in zip(grid, scores)],
                                  "arboles int, profundidad int, hoja_minima int, r2 double, mae double")
 
 

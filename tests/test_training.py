@@ -90,18 +90,31 @@ def test_vote_rules(spark):
     assert many[(0, 1)] == "A" and many[(1, 1)] == "Z"
 
 
-def test_forest_chunks_match_a_single_forest(spark):
+def test_cut_trees_match_fitted_trees(spark):
+    from pyspark.ml.functions import vector_to_array
     from pyspark.ml.linalg import Vectors
 
-    from mesura.operators import models
-
-    rows = [(i, float(i % 3 == 0), Vectors.dense([float(i % 7), float(i % 5)])) for i in range(120)]
-    df = spark.createDataFrame(rows, ["id", "y", "features"])
-    one = models.fit_model(models.FOREST_NAME, {"n_estimators": 10, "max_depth": 4, "min_samples_leaf": 1},
-                           df, True, ["a", "b"])
-    direct = {r["id"]: r["pred"] for r in one.predict(df).collect()}
-    chunked = {r["id"]: r["pred"] for r in models.forest_chunk_predictions([one], df, True).collect()}
-    assert direct == chunked
+    from mesura.operators import grown_trees, models
+
+    rows = [(i, float((i * 7 % 11 > 4) != (i % 13 > 8)), Vectors.dense([float(i % 11), float(i % 13), float(i % 5)]))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, ["id", "y", "features"]).withColumn("v", vector_to_array("features"))
+
+    def same(found, fitted):
+        direct = fitted.predict(df, keep=["y"]).toPandas()
+        return np.allclose(*(t[["y", "pred"]].round(9).sort_values(["y", "pred"]).to_numpy() for t in (found, direct)))
+
+    for classification, labels in ((True, ["a", "b"]), (False, None)):
+        grid = [{"max_depth": d, "min_samples_leaf": leaf} for leaf in (1, 4) for d in (1, 3, None)]
+        for members in grown_trees.leaf_groups(grid):
+            found = grown_trees.predict_settings(models.TREE_NAME, grid, members, df, df, classification, labels).toPandas()
+            for i in members:
+                fitted = models.fit_model(models.TREE_NAME, grid[i], df, classification, labels)
+                assert same(found[found.setting == i], fitted)
+        forest = {"n_estimators": 10, "max_depth": 6, "min_samples_leaf": 1}
+        found = grown_trees.predict_settings(models.FOREST_NAME, [forest], [0], df, df, classification, labels).toPandas()
+        fitted = models.fit_model(models.FOREST_NAME, forest, df, classification, labels)
+        assert same(found, fitted)
 
 
 def test_selection_small_grids(spark, small_dir):
