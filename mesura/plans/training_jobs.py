@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ from mesura.operators import evaluate, grown_trees, knn, models, selection
 from mesura.operators.prepare import fit_vocabularies
 from mesura.operators.preprocess import prepare_for_model
 from mesura.operators.split import TEST, TRAIN, stratified_split
-from mesura.sources.tables import read_table, registry_spec
+from mesura.session import checkpoint_dir
+from mesura.sources import model_store
+from mesura.sources.tables import read_table, registry_spec, table_path
 
 LOANS, STUDENTS, GRAIN = "loan_applications", "student_records", "grain_measurements"
 
@@ -269,13 +273,7 @@ def selection_table(spark: SparkSession, sel: selection.Selection) -> DataFrame:
                                else ("r2", "mae", "rmse"), metrics))
         rows.append((res.family, res.order, models.setting_json(res.params), res.cv_score, *metrics,
                      res.family == sel.winner))
-    if sel.classification:
-        schema = ("modelo string, orden_familia int, parametros string, cv_score double, exactitud double, "
-                  "precision double, recall double, f1 double, ganador boolean")
-    else:
-        schema = ("modelo string, orden_familia int, parametros string, cv_score double, r2 double, mae double, "
-                  "rmse double, ganador boolean")
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, SELECTION_SCHEMA if sel.classification else REGRESSION_SCHEMA)
 
 
 def loan_selection(spark: SparkSession, folder: str, grids: dict | None = None) -> selection.Selection:
@@ -288,57 +286,66 @@ SELECTION_SCHEMA = ("modelo string, orden_familia int, parametros string, cv_sco
                     "precision double, recall double, f1 double, ganador boolean")
 
 
-def selection_store_path(spark: SparkSession, folder: str, name: str) -> str:
-    import hashlib
-    import os
+REGRESSION_SCHEMA = ("modelo string, orden_familia int, parametros string, cv_score double, r2 double, mae double, "
+                     "rmse double, ganador boolean")
 
-    from mesura.session import checkpoint_dir
 
-    tag = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_dir(spark).rstrip('/')}/seleccion/{tag}/{name}"
+def store_path(spark: SparkSession, folder: str, kind: str, name: str, *others: str) -> str:
+    """Where models fitted on the table ``name`` are kept.
+
+    The path depends on the names, sizes and times of the files of all tables given and of the registry, and on the
+    grids, so that changed data or settings lead to a new fit.
+    """
+    seen = []
+    for table in (name, "dataset_registry", *others):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, table))
+        seen += files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    text = json.dumps([seen, models.CLASSIFICATION_GRIDS, models.REGRESSION_GRIDS], ensure_ascii=False)
+    return f"{checkpoint_dir(spark).rstrip('/')}/{kind}/{hashlib.sha1(text.encode('utf-8')).hexdigest()[:16]}/{name}"
 
 
-def saved_loan_selection(spark: SparkSession, folder: str):
-    """(result rows, preparation, fitted models) of the loan selection, run once per data
-    folder: split and folds, fold scores, refitted family models and their test
-    predictions are written under the checkpoint folder and reused afterwards."""
-    from mesura.sources import model_store
+def saved_selection(spark: SparkSession, folder: str, name: str, classification: bool):
+    """(result rows, preparation, fitted models) of a table's model selection, run once for the same data.
 
-    path = selection_store_path(spark, folder, LOANS)
+    Beside the models, the checkpoint folder gets the split with its folds (``_particion``), the test predictions of
+    every family (``_predicciones``) and a record of the run with date, task and main metric (``_corrida``).
+    """
+    path = store_path(spark, folder, "seleccion", name)
     if not model_store.exists(spark, path):
-        sel = loan_selection(spark, folder)
-        table = selection_table(spark, sel)
-        rows = [list(r) for r in table.collect()]
-        preds = None
-        for res in sel.results:
-            p = res.test_predictions.select(F.lit(res.family).alias("modelo"), F.col("id").alias("fila_id"),
-                                            "real", res.fitted.decode("pred").alias("prediccion"))
-            preds = p if preds is None else preds.unionByName(p)
-        preds.write.mode("overwrite").parquet(f"{path}_predicciones")
+        data, spec = model_input(spark, folder, name)
+        sel = selection.select_model(data, spec.key, spec.target, [f for f in spec.features if f != spec.target],
+                                     classification)
+        rows = [list(r) for r in selection_table(spark, sel).collect()]
+        preds = [r.test_predictions.select(F.lit(r.family).alias("modelo"), F.col("id").alias("fila_id"), "real",
+                                           r.fitted.decode("pred").alias("prediccion")) for r in sel.results]
+        reduce(DataFrame.unionByName, preds).write.mode("overwrite").parquet(f"{path}_predicciones")
         sel.split.write.mode("overwrite").parquet(f"{path}_particion")
-        model_store.save(spark, path, sel.preparation, sel.labels, True, {r.family: r.fitted for r in sel.results},
-                         sel.winner, extra={"rows": rows, "folds": sel.folds})
+        metric = "exactitud" if classification else "r2"
+        value = next(r.metrics[metric] for r in sel.results if r.family == sel.winner)
+        run = spark.createDataFrame([(name, "clasificación" if classification else "regresión", sel.winner, metric, value)],
+                                    "dataset string, problema string, modelo string, metrica string, valor double")
+        run.withColumn("registrado_en", F.current_timestamp()).write.mode("overwrite").parquet(f"{path}_corrida")
+        model_store.save(spark, path, sel.preparation, sel.labels, classification,
+                         {r.family: r.fitted for r in sel.results}, sel.winner, extra={"rows": rows, "folds": sel.folds})
     prep, _labels, _cls, fitted, _winner, _contract = model_store.load(spark, path)
     return model_store.load_extra(spark, path)["rows"], prep, fitted
 
 
 def loan_train_select_model(spark: SparkSession, folder: str) -> DataFrame:
     """One row per family: best setting, CV balanced accuracy, test metrics, winner."""
-    rows, _prep, _fitted = saved_loan_selection(spark, folder)
+    rows, _prep, _fitted = saved_selection(spark, folder, LOANS, True)
     return spark.createDataFrame([tuple(r) for r in rows], SELECTION_SCHEMA)
 
 
 def student_train_select_regression(spark: SparkSession, folder: str) -> DataFrame:
     """One row per regression family: best setting, CV R², test r2 / mae / rmse, winner."""
-    data, spec = model_input(spark, folder, STUDENTS)
-    feats = [f for f in spec.features if f != spec.target]
-    sel = selection.select_model(data, spec.key, spec.target, feats, False)
-    return selection_table(spark, sel)
+    rows, _prep, _fitted = saved_selection(spark, folder, STUDENTS, False)
+    return spark.createDataFrame([tuple(r) for r in rows], REGRESSION_SCHEMA)
 
 
 def loan_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """modelo, puesto, variable, importancia: top 15 features of each non-KNN family."""
-    _rows, prep, fitted = saved_loan_selection(spark, folder)
+    _rows, prep, fitted = saved_selection(spark, folder, LOANS, True)
     names = prep.output_names
     rows = []
     for family, model in fitted.items():

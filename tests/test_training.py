@@ -186,3 +186,37 @@ def test_approximate_knn_close_to_exact(spark, small_dir):
     covered = sum(r["prediccion"] is not None for r in approx.values()) / len(approx)
     assert set(exact) == set(approx) and covered >= 0.9
     assert accuracy(approx) >= accuracy(exact) - 0.1
+
+
+def test_stored_models_belong_to_their_data(spark, tmp_path):
+    from mesura.plans import training_jobs as tj
+    from mesura.sources import model_store
+
+    def write(rows):
+        for name in ("scores", "dataset_registry"):
+            spark.range(rows).write.mode("overwrite").parquet(str(tmp_path / f"{name}.parquet"))
+        return tj.store_path(spark, str(tmp_path), "models", "scores")
+
+    first = write(5)
+    assert tj.store_path(spark, str(tmp_path), "models", "scores") == first
+    assert tj.store_path(spark, f"file://{tmp_path}", "models", "scores") == first
+    assert not model_store.exists(spark, first)
+    assert write(6) != first
+
+
+def test_regression_selection_is_saved(spark, small_dir, monkeypatch):
+    from mesura.operators import models
+    from mesura.plans import training_jobs as tj
+
+    monkeypatch.setattr(models, "REGRESSION_GRIDS", {
+        models.LINEAR_NAME: {}, models.TREE_NAME: {"max_depth": [3, 5], "min_samples_leaf": [2]},
+        models.FOREST_NAME: {"n_estimators": [5, 10], "max_depth": [4], "min_samples_leaf": [2]}})
+    result = tj.student_train_select_regression(spark, small_dir).collect()
+    path = tj.store_path(spark, small_dir, "seleccion", "student_records")
+    predicted = spark.read.parquet(f"{path}_predicciones").groupBy("modelo").count().collect()
+    tested = spark.read.parquet(f"{path}_particion").where("parte = 'prueba'").count()
+    assert {r["modelo"]: r["count"] for r in predicted} == dict.fromkeys(models.REGRESSION_FAMILIES, tested)
+    run = spark.read.parquet(f"{path}_corrida").first()
+    winner = next(r for r in result if r["ganador"])
+    assert (run["dataset"], run["modelo"], run["valor"]) == ("student_records", winner["modelo"], winner["r2"])
+    assert tj.student_train_select_regression(spark, small_dir).collect() == result
