@@ -1,9 +1,10 @@
 """Model families, fitting and scoring on prepared features.
 
 Features are prepared by :mod:`mesura.operators.prepare` (fitted on the
-training rows only) and assembled into a vector; trees, forests, logistic and
-linear regression are Spark MLlib estimators, and KNN is the distributed
-search of :mod:`mesura.operators.knn`.  Every ``fit`` returns a small object
+training rows only) and assembled into a vector; trees, regression forests,
+logistic and linear regression are Spark MLlib estimators, forests of classes
+come from :mod:`mesura.operators.forest`, and KNN is the distributed search of
+:mod:`mesura.operators.knn`.  Every ``fit`` returns a small object
 that can score any DataFrame with the same raw columns.
 """
 
@@ -13,9 +14,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (
-    DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mesura.functions.columns import c
 from mesura.operators import knn
+from mesura.operators.forest import Forest, fit_forest
 from mesura.operators.prepare import FittedPreparation, fit_preparation
 
 # Model family names as stored with runs and predictions.
@@ -103,19 +103,18 @@ def tree_depth(d: int | None) -> int:
 
 def estimator(family: str, params: dict, classification: bool, n_train: int, n_classes: int,
               seed: int = SEED):
-    """The MLlib estimator of a family setting (KNN has none)."""
+    """The MLlib estimator of a family setting (KNN and forests of classes have none)."""
     if family == TREE_NAME:
         cls = DecisionTreeClassifier if classification else DecisionTreeRegressor
         return cls(featuresCol="features", labelCol="y", maxDepth=tree_depth(params.get("max_depth")),
                    minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=MAX_BINS, seed=SEED,
                    maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     if family == FOREST_NAME:
-        cls = RandomForestClassifier if classification else RandomForestRegressor
-        return cls(featuresCol="features", labelCol="y", numTrees=int(params.get("n_estimators", 100)),
-                   maxDepth=tree_depth(params.get("max_depth")),
-                   minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=FOREST_BINS,
-                   featureSubsetStrategy="sqrt" if classification else "all", seed=seed,
-                   bootstrap=True, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
+        return RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=int(params.get("n_estimators", 100)),
+                                     maxDepth=tree_depth(params.get("max_depth")),
+                                     minInstancesPerNode=int(params.get("min_samples_leaf", 1)), maxBins=FOREST_BINS,
+                                     featureSubsetStrategy="all", seed=seed, bootstrap=True,
+                                     maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     if family == LOGISTIC_NAME:
         # C is the inverse strength of (1/2)|w|^2 against the summed log-loss;
         # MLlib averages the loss, so regParam = 1 / (C * sum of weights).
@@ -168,7 +167,8 @@ class FittedModel:
         out = self.model.transform(prepared)
         cols = [F.col("id"), F.col("prediction").alias("pred")]
         if self.classification:
-            cols.append(vector_to_array("probability").alias("prob"))
+            own = isinstance(self.model, Forest)
+            cols.append((F.col("probability") if own else vector_to_array("probability")).alias("prob"))
         return out.select(*cols, *keep)
 
     def decode(self, pred_col: str = "pred"):
@@ -185,6 +185,10 @@ def fit_model(family: str, params: dict, train: DataFrame, classification: bool,
     """Fits one family setting on prepared training rows (``id, y, features, v``)."""
     if family == KNN_NAME:
         return FittedModel(family, params, classification, labels, knn_train=train.select("id", "y", "v"))
+    if family == FOREST_NAME and classification:
+        return FittedModel(family, params, classification, labels, model=fit_forest(
+            train, int(params.get("n_estimators", 100)), tree_depth(params.get("max_depth")),
+            int(params.get("min_samples_leaf", 1)), len(labels), seed))
     n = train.count()
     est = estimator(family, params, classification, n, len(labels or []), seed)
     data = with_balanced_weights(train) if params.get("class_weight") == "balanced" else train
@@ -196,7 +200,9 @@ def feature_importances(fitted: FittedModel, names: Sequence[str]) -> list[tuple
     if fitted.family == KNN_NAME or fitted.model is None:
         return []
     m = fitted.model
-    if fitted.family in (TREE_NAME, FOREST_NAME):
+    if isinstance(m, Forest):
+        vals = m.importances
+    elif fitted.family in (TREE_NAME, FOREST_NAME):
         vals = m.featureImportances.toArray()
     elif fitted.family == LOGISTIC_NAME:
         import numpy as np
