@@ -223,6 +223,20 @@ def evaluate_run(preds: DataFrame, runs: DataFrame) -> DataFrame:
         "cv_score", (F.col("puesto") == 1).alias("ganador"))
 
 
+def run_history(preds: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per run: date, failed fits, the family with the best score, its test metric, and the change in score since
+    the same dataset's run before (null where either has no score)."""
+    logged = runs.groupBy("run_id").agg(F.min("dataset").alias("dataset"), F.min("problema").alias("problema"),
+                                        F.max("registrado_en").alias("fecha"),
+                                        F.count_if(F.col("estado") == "error").alias("fallidos"))
+    winners = rank_by_cv(best_cv(runs)).where("puesto = 1").select("run_id", "modelo", "cv_score")
+    tested = run_metrics(preds).select("run_id", "modelo", F.coalesce("exactitud", "r2").alias("metrica"))
+    before = F.lag("cv_score").over(Window.partitionBy("dataset").orderBy("fecha", "run_id"))
+    return (logged.join(winners, "run_id").join(tested, ["run_id", "modelo"], "left")
+            .select("run_id", "dataset", "problema", "fecha", "fallidos", "modelo", "cv_score", "metrica",
+                    (F.col("cv_score") - before).alias("cambio")))
+
+
 # Family pairs compared head to head (model names as stored).
 CLASSIFICATION_PAIRS = (("KNN", "Árbol de decisión"), ("Random Forest", "Regresión logística"))
 REGRESSION_TREE_PAIR = ("Árbol de decisión", "Random Forest")

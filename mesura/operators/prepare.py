@@ -2,7 +2,7 @@
 
 Everything learned from data follows fit / transform: a fit runs one
 distributed aggregate and brings back only bounded figures (a mean per
-column, a mode per column, a vocabulary capped in size), and the transform is
+column, a mode per column, a vocabulary), and the transform is
 a single projection of column expressions that Catalyst fuses with the scan.
 Fitting on training rows and transforming held-out rows therefore never lets
 held-out values reach a fitted figure.
@@ -24,12 +24,6 @@ from mesura.functions.stats import column_moments, modes
 
 # Column names that hold person names (compared trimmed and lower-cased).
 NAME_COLUMNS = ("nombre", "nombres", "name", "alumno", "estudiante")
-# Largest vocabulary a categorical feature may have before encoding refuses it.
-MAX_CATEGORIES = 1000
-
-
-class TooManyCategories(ValueError):
-    pass
 
 
 def is_name_column(name: str) -> bool:
@@ -90,26 +84,17 @@ def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     return {n: found.get(n) for n in columns}
 
 
-def fit_vocabularies(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each column, at most ``limit`` + 1 fetched.
+def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Distinct non-null values of each column in binary text order.
 
-    The per-column top-k runs before the shuffle, so a high-cardinality column
-    never reaches the driver whole; one over the limit raises.
+    Values are made distinct by all tasks together; only the vocabularies, which become columns or classes of the result,
+    reach the driver.  ``spark.driver.maxResultSize`` ends the job if a column with endless values was given.
     """
-    if not columns:
-        return {}
-    pairs = long_values(df, columns, as_double=False).distinct()
-    w = Window.partitionBy("columna").orderBy("valor")
-    rows = (pairs.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= limit + 1)
-            .select("columna", "valor").collect())
     vocab: dict[str, list[str]] = {n: [] for n in columns}
-    for r in rows:
-        vocab[r["columna"]].append(r["valor"])
-    for n, vals in vocab.items():
-        if len(vals) > limit:
-            raise TooManyCategories(f"column {n!r} has over {limit} categories")
-        vals.sort(key=lambda s: s.encode("utf-8"))
-    return vocab
+    if columns:
+        for r in long_values(df, columns, as_double=False).distinct().collect():
+            vocab[r["columna"]].append(r["valor"])
+    return {n: sorted(values, key=lambda v: v.encode("utf-8")) for n, values in vocab.items()}
 
 
 def fit_scaling(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float]]:
@@ -210,8 +195,8 @@ def encode_target(df: DataFrame, target: str, out: str = "codigo",
     """Codes 0..k-1 in binary text order of the distinct non-null targets."""
     kept = df.where(~is_missing(df, target))
     labels = list(labels) if labels is not None else fit_vocabularies(kept, [target])[target]
-    t = c(target).cast("string")
-    return TargetCodes(kept.withColumn(out, _code(t, labels).cast("int")), labels)
+    code = F.array_position(F.lit(labels), c(target).cast("string")) - 1 if labels else F.lit(None)
+    return TargetCodes(kept.withColumn(out, F.when(code >= 0, code).cast("int")), labels)
 
 
 def standardize(df: DataFrame, columns: Sequence[str],
@@ -291,23 +276,15 @@ class FittedPreparation:
                    {k: tuple(v) for k, v in d["indicator_scale"].items()})
 
 
-def category_counts(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> dict:
-    """Per column: {value: count} of non-null values and the NULL count, from one
-    value-count query (at most ``limit`` + 1 values per column come back)."""
+def category_counts(df: DataFrame, columns: Sequence[str]) -> dict:
+    """Per column: {value: count} of non-null values and the NULL count, from one value-count query."""
     pairs = long_values(df, columns, as_double=False, keep_nulls=True)
-    counts = pairs.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("columna").orderBy(F.col("valor").asc_nulls_first())
-    rows = (counts.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= limit + 2)
-            .select("columna", "valor", "cnt").collect())
     out = {n: {"values": {}, "nulls": 0} for n in columns}
-    for r in rows:
+    for r in pairs.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("cnt")).collect():
         if r["valor"] is None:
             out[r["columna"]]["nulls"] = int(r["cnt"])
         else:
             out[r["columna"]]["values"][r["valor"]] = int(r["cnt"])
-    for n, d in out.items():
-        if len(d["values"]) > limit:
-            raise TooManyCategories(f"column {n!r} has over {limit} categories")
     return out
 
 

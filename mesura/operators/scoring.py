@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mesura.functions.columns import c
 from mesura.operators.models import FittedModel
 from mesura.operators.prepare import FittedPreparation
+from mesura.sources.writers import written_table
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -75,17 +76,16 @@ def score_cases(df: DataFrame, prep: FittedPreparation, fitted: dict[str, Fitted
     base = df.select(c(id_col).alias("__id"), *[c(k) for k in keep], *[c(n) for n in order],
                      used.alias("modelo_usado"), err.alias("error"))
     valid = typed_cases(base.where(F.col("error").isNull()), prep.numeric)
-    prepared = prep.transform(valid.withColumn("id", F.xxhash64("__id")), keep=["id", "__id", "modelo_usado"],
-                              vector="features")
+    prepared = prep.transform(valid, keep=["__id", "modelo_usado"], vector="features")
     from pyspark.ml.functions import vector_to_array
 
-    prepared = prepared.withColumn("v", vector_to_array("features"))
+    # Models know rows by a number, which stays the same once the rows are written.
+    prepared = written_table(prepared.withColumn("v", vector_to_array("features"))
+                             .withColumn("id", F.monotonically_increasing_id()), "prepared-cases")
     scored = []
     for family, model in fitted.items():
         part = prepared.where(F.col("modelo_usado") == family)
-        pred = model.predict(part.select("id", "features", "v"))
-        scored.append(part.select("id", "__id").join(pred, "id")
-                      .select("__id", model.decode("pred").alias("prediccion"), "prob"))
+        scored.append(model.predict(part, keep=["__id"]).select("__id", model.decode("pred").alias("prediccion"), "prob"))
     preds = scored[0]
     for s in scored[1:]:
         preds = preds.unionByName(s)

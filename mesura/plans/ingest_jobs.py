@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mesura.operators.profile import IDENTIFIER_NAMES
 from mesura.sources import uploads
 from mesura.sources.tables import read_table
+from mesura.sources.writers import written_table
 
 GRAIN_LINE_NAMES = ["area", "perimetro", "compacidad", "largo_grano", "ancho_grano", "coef_asimetria",
                     "largo_surco", "codigo"]
@@ -37,10 +38,11 @@ def _grain_lines(spark, folder):
 
 
 def grain_lines_table(spark: SparkSession, folder: str) -> DataFrame:
-    """archivo, linea, the seven measures and clase of every well-formed line."""
+    """Writes archivo, linea, the seven measures and clase of every well-formed line as a table and returns it."""
     parsed = _grain_lines(spark, folder).where("valida")
     codes = F.create_map(*[x for k, v in GRAIN_CLASS_CODES.items() for x in (F.lit(k), F.lit(v))])
-    return parsed.select("archivo", "linea", *GRAIN_LINE_NAMES[:-1], codes[F.col("codigo")].alias("clase"))
+    table = parsed.select("archivo", "linea", *GRAIN_LINE_NAMES[:-1], codes[F.col("codigo")].alias("clase"))
+    return written_table(table, "grain-lines")
 
 
 def grain_lines_rejected(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from mesura.functions.stats import column_moments
 from mesura.operators import prepare
 from mesura.operators.preprocess import prepare_for_model, preprocess
 from mesura.sources.tables import read_table, registry_spec
+from mesura.sources.writers import written_table
 
 LOANS, STUDENTS, GRAIN = "loan_applications", "student_records", "grain_measurements"
 STUDENT_FEATURES_NUMERIC = ["horas_estudio", "asistencia", "horas_sueno", "nota_anterior"]
@@ -122,8 +123,8 @@ def _loan_preprocessed(spark, folder):
 
 
 def loan_preprocess_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Loans cleaned for display: filled, de-duplicated, encoded and z-scored."""
-    return _loan_preprocessed(spark, folder).table
+    """Writes the loans cleaned for display (filled, de-duplicated, encoded and z-scored) as a table and returns it."""
+    return written_table(_loan_preprocessed(spark, folder).table, "preprocessed-loans")
 
 
 def loan_preprocess_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mesura.functions.columns import c, is_missing, numeric_columns, string_columns, value
-from mesura.functions.stats import approx_quantiles, column_moments
+from mesura.functions.stats import approx_quantiles, column_moments, quantiles_wide
 from mesura.operators import profile
 from mesura.sources.tables import read_table, registry_spec
 
@@ -94,6 +94,23 @@ def loan_bucket_fixed(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(LOAN_KEY, "monto_prestamo", "tramo")
 
 
+def moisture_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """columna, conteo, q1, mediana, q3: exact quartiles of the moisture readings' measures, however often a value repeats."""
+    readings = read_table(spark, folder, "moisture_readings")
+    columns = ["humedad", "temperatura"]
+    counts = readings.agg(*[F.count_if(~is_missing(readings, n)).alias(n) for n in columns]).select(F.inline(F.array(
+        *[F.struct(F.lit(n).alias("columna"), F.col(n).alias("conteo")) for n in columns])))
+    return counts.join(quantiles_wide(readings, columns, [0.25, 0.5, 0.75], ["q1", "mediana", "q3"]), "columna", "left")
+
+
+MOISTURE_QUARTILES_SQL = """
+WITH v AS (SELECT unnest(['humedad', 'temperatura']) AS columna, unnest([humedad, temperatura]) AS valor FROM moisture_readings)
+SELECT columna, count(valor) AS conteo, quantile_cont(valor, 0.25) AS q1, quantile_cont(valor, 0.5) AS mediana,
+       quantile_cont(valor, 0.75) AS q3
+FROM (SELECT columna, CASE WHEN NOT isnan(valor) THEN valor END AS valor FROM v) GROUP BY columna
+"""
+
+
 def loan_bucket_quantile(spark: SparkSession, folder: str) -> DataFrame:
     """solicitud_id, puntaje_credito, tercil (Bajo / Medio / Alto)."""
     loans = _loans(spark, folder)

@@ -17,6 +17,7 @@ from mesura.operators.split import TEST, TRAIN, stratified_split
 from mesura.session import checkpoint_dir
 from mesura.sources import model_store
 from mesura.sources.tables import read_table, registry_spec, table_path
+from mesura.sources.writers import written_table
 
 LOANS, STUDENTS, GRAIN = "loan_applications", "student_records", "grain_measurements"
 
@@ -95,6 +96,32 @@ def grain_knn_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return _knn_job(spark, folder, 5, "uniform")
 
 
+def grain_nearest_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """muestra_id, puesto, vecino_id, clase, distancia: the 5 nearest even-id samples of each odd-id sample."""
+    spec, _labels, tr, te = _grain_even_odd(spark, folder)
+    found = knn.neighbours(tr.select("id", "v"), te.select("id", "v"), 5)
+    classes = tr.select(F.col("id").alias("nid"), F.col("real").alias("clase"))
+    return found.join(classes, "nid").select(F.col("qid").alias(spec.key), F.col("rango").alias("puesto"),
+                                             F.col("nid").alias("vecino_id"), "clase", F.col("dist").alias("distancia"))
+
+
+GRAIN_NEAREST_SAMPLES_SQL = """
+WITH v AS (SELECT muestra_id, clase, unnest([1, 2, 3, 4, 5, 6, 7]) AS j,
+             unnest([area, perimetro, compacidad, largo_grano, ancho_grano, coef_asimetria, largo_surco]) AS x
+           FROM grain_measurements WHERE clase IS NOT NULL),
+t AS (SELECT j, avg(x) AS m FROM v WHERE muestra_id % 2 = 0 AND NOT isnan(x) GROUP BY j),
+f AS (SELECT muestra_id, clase, v.j, CASE WHEN x IS NULL OR isnan(x) THEN m ELSE x END - m AS x FROM v JOIN t USING (j)),
+s AS (SELECT j, stddev_pop(x) AS s FROM f WHERE muestra_id % 2 = 0 GROUP BY j),
+z AS (SELECT muestra_id, clase, list(x / CASE WHEN s = 0 THEN 1 ELSE s END ORDER BY j) AS z
+      FROM f JOIN s USING (j) GROUP BY muestra_id, clase),
+d AS (SELECT q.muestra_id, n.muestra_id AS vecino_id, n.clase, list_distance(q.z, n.z) AS distancia
+      FROM z q, z n WHERE q.muestra_id % 2 = 1 AND n.muestra_id % 2 = 0)
+SELECT muestra_id, row_number() OVER (PARTITION BY muestra_id ORDER BY distancia, vecino_id)::INT AS puesto,
+       vecino_id, clase, distancia
+FROM d QUALIFY puesto <= 5
+"""
+
+
 def grain_knn_distance_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """muestra_id, real, prediccion: 7 nearest neighbours voting by inverse distance."""
     return _knn_job(spark, folder, 7, "distance")
@@ -122,7 +149,7 @@ def grain_grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
     feats = [f for f in spec.features if f in grain.columns]
     data = rows.select(c(spec.key), *[c(f) for f in feats], c(spec.target))
     split = stratified_split(data, spec.key, spec.target, 0.2, 42, stratify=True)
-    table = selection._materialize(split.table, "grain-split")
+    table = written_table(split.table, "grain-split")
     labels = fit_vocabularies(table, [spec.target])[spec.target]
     train = table.where(F.col("parte") == TRAIN)
     grid = models.settings(models.CLASSIFICATION_GRIDS[models.KNN_NAME])
@@ -142,7 +169,7 @@ def grain_grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
 
 def _loan_prepared(spark, folder):
     split, spec = _loan_split(spark, folder)
-    table = selection._materialize(split.table, "loan-split")
+    table = written_table(split.table, "loan-split")
     feats = [f for f in spec.features if f != spec.target]
     labels = fit_vocabularies(table, [spec.target])[spec.target]
     prep, tr = models.fit_prepare(table.where(F.col("parte") == TRAIN), spec.key, spec.target, feats, labels)

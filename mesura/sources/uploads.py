@@ -1,17 +1,18 @@
 """Raw uploads: CSV files stored as text and headerless whitespace-separated lines.
 
-Uploaded files arrive as one text value per file.  Parsing is expressed as
-Spark array functions: the text is split into lines, the header picks the
-separator, data lines are exploded into (file, row, column, field) cells and
-types and null counts come from one grouped aggregate over those cells.
-Every file is parsed; big files fan out into many cells after the split.
-Quoted fields are not interpreted: a separator inside quotes splits the field.
+Uploaded files arrive as one text value per file.  A text is cut into records
+and fields, the header picks the separator, data records are exploded into
+(file, row, column, field) cells and types and null counts come from one
+grouped aggregate over those cells.  Every file is parsed; big files fan out
+into many cells after the split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,37 +24,58 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, header, sep, body)`` with the final empty line dropped."""
-    lines = F.split(F.regexp_replace(c(text_col), "\r\n", "\n"), "\n", -1)
-    trimmed = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    out = df.select(c(id_col).alias("id"), trimmed.alias("lines"))
-    header = F.element_at("lines", 1)
-    return out.select(
-        "id", header.alias("header"),
-        F.when(F.instr(header, ";") > 0, F.lit(";")).otherwise(F.lit(",")).alias("sep"),
-        F.when(F.size("lines") > 1, F.slice("lines", 2, F.size("lines"))).otherwise(
-            F.array().cast("array<string>")).alias("body"))
+def _fields(text: str, separators: str) -> Iterator[tuple[str, str]]:
+    """Every field of a CSV text with the separator, line break or end (empty) behind it.
+
+    A field that starts with a double quote may hold separators, line breaks and doubled quotes.
+    """
+    pattern = rf'(?:"((?:[^"]|"")*)"?)?([^{separators}\n]*)([{separators}]|\n|\Z)'
+    for found in re.finditer(pattern, text):
+        quoted, plain, end = found.groups()
+        yield (quoted or "").replace('""', '"') + (plain.removesuffix("\r") if end == "\n" else plain), end
+        if not end:
+            return
+
+
+def csv_records(text: str | None) -> list[list[str]]:
+    """The records of a CSV text, header first; a final empty line is none.
+
+    The separator is a semicolon if the header has one outside quotes, else a comma.
+    """
+    text, separator = text or "", ","
+    for _, end in _fields(text, ";,"):
+        if end == ";":
+            separator = end
+        if end != ",":
+            break
+    records: list[list[str]] = [[]]
+    for value, end in _fields(text, separator):
+        records[-1].append(value)
+        if end == "\n":
+            records.append([])
+    return records[:-1] if len(records) > 1 and text.endswith("\n") and records[-1] == [""] else records
 
 
 def header_names(df: DataFrame, id_col: str = "archivo_id", text_col: str = "contenido") -> DataFrame:
-    """``(id, sep, body, names)``: header fields, repeats suffixed .1, .2 in order."""
-    files = _lines(df, id_col, text_col)
-    raw = F.expr("split(header, sep, -1)")
+    """``(id, body, names)``: data records and header fields, repeats suffixed .1, .2 in order."""
+    @F.pandas_udf("array<array<string>>")
+    def records(texts: pd.Series) -> pd.Series:
+        return texts.map(csv_records, na_action=None)
+
+    files = df.select(c(id_col).alias("id"), records(c(text_col)).alias("records"))
+    raw = F.col("records")[0]
     names = F.transform(raw, lambda x, i: F.when(
         F.size(F.filter(F.slice(raw, 1, i), lambda y: y == x)) > 0,
         F.concat(x, F.lit("."), F.size(F.filter(F.slice(raw, 1, i), lambda y: y == x)).cast("string"))
     ).otherwise(x))
-    return files.select("id", "sep", "body", names.alias("names"))
+    return files.select("id", F.slice("records", 2, F.size("records")).alias("body"), names.alias("names"))
 
 
 def cells(parsed: DataFrame) -> DataFrame:
     """``(id, fila, posicion, valor)`` for every data row and header column; null tokens and fields
     that a short row lacks become NULL."""
-    rows = parsed.select("id", "sep", "names", F.posexplode("body").alias("fila", "line"))
-    fields = F.expr("split(line, sep, -1)")
-    width = F.size("names")
-    per_col = F.transform(F.sequence(F.lit(1), width), lambda j: F.try_element_at(fields, j))
+    rows = parsed.select("id", "names", F.posexplode("body").alias("fila", "fields"))
+    per_col = F.transform(F.sequence(F.lit(1), F.size("names")), lambda j: F.try_element_at("fields", j))
     out = rows.select("id", "fila", F.posexplode(per_col).alias("p", "valor"))
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
     return out.select("id", "fila", (F.col("p") + 1).cast("int").alias("posicion"),

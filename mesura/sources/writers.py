@@ -25,6 +25,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as a Parquet table to a fresh folder ``name``-... of the checkpoint folder and reads it back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_results_roundtrip(spark: SparkSession, df: DataFrame, partition_by: Sequence[str], name: str,
                             path: str | None = None) -> DataFrame:
     """Writes ``df`` as partitioned header CSV (to ``path``, or a fresh folder

@@ -16,6 +16,7 @@ CASES = [
     (ej.logged_cv_scores, ej.LOGGED_CV_SCORES_SQL, ["run_id", "modelo", "parametros"]),
     (ej.stored_model_leaderboard, ej.STORED_MODEL_LEADERBOARD_SQL, ["run_id", "modelo"]),
     (ej.stored_evaluate_run, ej.STORED_EVALUATE_RUN_SQL, ["run_id", "modelo"]),
+    (ej.training_history, ej.TRAINING_HISTORY_SQL, ["run_id"]),
     (ej.stored_write_results, ej.STORED_WRITE_RESULTS_SQL, ["run_id", "modelo", "fila_id"]),
 ]
 

@@ -63,27 +63,42 @@ def test_whitespace_rules(spark):
     assert out[1]["area"] == 1.0 and out[1]["codigo"] == 2
 
 
+def _records(text):
+    """Records by Python's csv module, blank lines as one empty field."""
+    import csv
+    import io
+
+    quoted, sep = False, ","
+    for char in text:
+        quoted ^= char == '"'
+        if not quoted and char == "\n":
+            break
+        if not quoted and char == ";":
+            sep = ";"
+    return [record or [""] for record in csv.reader(io.StringIO(text, newline=""), delimiter=sep)] or [[""]]
+
+
+def test_quoted_fields():
+    text = 'a,"b;c","d ""e"""\r\n1,"x,\ny",\r\n\r\n"2",z\r\n'  # made up for the test
+    assert uploads.csv_records(text) == [["a", "b;c", 'd "e"'], ["1", "x,\ny", ""], [""], ["2", "z"]] == _records(text)
+    assert uploads.csv_records('a;"b,c"\n"";') == [["a", "b,c"], ["", ""]]
+    assert uploads.csv_records("") == uploads.csv_records(None) == uploads.csv_records("\n") == [[""]]
+
+
 def _parse_in_python(text):
     """The upload rules applied file by file in plain Python, as a brute-force check."""
     import re
 
-    lines = text.replace("\r\n", "\n").split("\n")
-    if lines and lines[-1] == "":
-        lines = lines[:-1]
-    header = lines[0] if lines else ""
-    sep = ";" if ";" in header else ","
-    raw = header.split(sep)
+    raw, *body = _records(text)
     names, seen = [], {}
     for n in raw:
         k = seen.get(n, 0)
         names.append(n if k == 0 else f"{n}.{k}")
         seen[n] = k + 1
-    body = lines[1:]
     out = []
     for j, name in enumerate(names):
         vals = []
-        for line in body:
-            f = line.split(sep)
+        for f in body:
             v = f[j] if j < len(f) else None
             vals.append(None if v is None or v in uploads.NULL_TOKENS else v)
         present = [v for v in vals if v is not None]
@@ -117,11 +132,7 @@ def test_suggested_targets_match_python(spark, folder, request):
         cols = _parse_in_python(f["contenido"])
         if not cols or not cols[0][5]:
             continue
-        text = f["contenido"].replace("\r\n", "\n").split("\n")
-        if text[-1] == "":
-            text = text[:-1]
-        sep = ";" if ";" in text[0] else ","
-        rows = [line.split(sep) for line in text[1:]]
+        rows = _records(f["contenido"])[1:]
         usable = []
         for pos, name, tipo, nulos, filas, _ok in cols:
             vals = [r[pos - 1] if pos - 1 < len(r) else None for r in rows]

@@ -94,3 +94,11 @@ def test_fit_preparation_literal_rows(spark):
     assert rows["x"] == 0.0
     m, s = prep.indicator_scale["t_b"]
     assert math.isclose(rows["t_b"], (0 - m) / s)
+
+
+def test_vocabularies_of_any_size(spark):
+    rows = spark.range(3000).selectExpr("id", "concat('c', lpad(id % 1200, 4, '0')) as clase")
+    coded = prepare.encode_target(rows, "clase")
+    assert len(coded.labels) == 1200
+    assert coded.table.where("codigo is null or codigo <> id % 1200").isEmpty()
+    assert len(prepare.fit_preparation(rows, ["clase"]).output_names) == 1200

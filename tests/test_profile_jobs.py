@@ -30,6 +30,7 @@ CASES = [
     (pj.grain_class_means, pj.GRAIN_CLASS_MEANS_SQL, ["columna", "clase"]),
     (pj.grain_scatter_grid, pj.GRAIN_SCATTER_GRID_SQL, ["celda_x", "celda_y", "clase"]),
     (pj.grain_strongest_pair, pj.GRAIN_STRONGEST_PAIR_SQL, None),
+    (pj.moisture_quartiles, pj.MOISTURE_QUARTILES_SQL, ["columna"]),
     (pj.grain_complete_cases, pj.GRAIN_COMPLETE_CASES_SQL, ["muestra_id"]),
     (oj.loan_outlier_samples, oj.LOAN_OUTLIER_SAMPLES_SQL, ["columna", "orden"]),
     (oj.student_outlier_summary, oj.STUDENT_OUTLIER_SUMMARY_SQL, None),

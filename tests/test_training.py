@@ -72,6 +72,16 @@ def test_neighbours_match_brute_force(spark, cells, monkeypatch):
     assert set(by_q) == {q for q, _ in query}
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_nearest_samples_match_sql(spark, folder, request):
+    from mesura.plans import training_jobs as tj
+    from tests.oracle import assert_same_rows, run_sql
+
+    d = request.getfixturevalue(folder)
+    assert_same_rows(tj.grain_nearest_samples(spark, d), run_sql(tj.GRAIN_NEAREST_SAMPLES_SQL, d),
+                     key=["muestra_id", "puesto"], rel=1e-6, abs_tol=1e-9)
+
+
 def test_vote_rules(spark):
     neigh = spark.createDataFrame([(1, 1, 10, 0.0), (1, 2, 11, 1.0), (1, 3, 12, 1.0),
                                    (2, 1, 11, 1.0), (2, 2, 12, 2.0), (2, 3, 10, 4.0), (2, 4, 13, 4.0)],
