@@ -97,6 +97,16 @@ class LanguageFilters:
         return self.languages[best], float(shares[best])
 
 
+def _sample(rows: DataFrame, docs_per_language: int) -> DataFrame:
+    """About ``docs_per_language`` rows of each language, picked by a hash of the text."""
+    sizes = {r["language"]: r["n"] for r in rows.groupBy("language").agg(F.count("*").alias("n")).collect()}
+    picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    chosen = F.lit(False)
+    for language, n in sizes.items():
+        chosen = chosen | ((F.col("language") == language) & (picked < int(1e6 * min(1, docs_per_language / n)) + 1))
+    return rows.where(chosen)
+
+
 def learn_languages(df: DataFrame, text_col: str, language_col: str, docs_per_language: int = 4000,
                     min_share: float = 5e-5, bits: int = 18) -> LanguageFilters:
     """Filters of the frequent n-grams of each language, from labelled rows.
@@ -107,13 +117,6 @@ def learn_languages(df: DataFrame, text_col: str, language_col: str, docs_per_la
     without labelled rows the filters know no language.
     """
     rows = df.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).dropna()
-    sizes = {r["language"]: r["n"] for r in rows.groupBy("language").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
-        return LanguageFilters.build({}, bits)
-    picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    chosen = F.lit(False)
-    for language, n in sizes.items():
-        chosen = chosen | ((F.col("language") == language) & (picked < int(1e6 * min(1, docs_per_language / n)) + 1))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,7 +126,7 @@ def learn_languages(df: DataFrame, text_col: str, language_col: str, docs_per_la
                     values, n = np.unique(np.concatenate(hashes), return_counts=True)
                     yield pd.DataFrame({"language": language, "gram": values.view(np.int64), "n": n})
 
-    counts = (rows.where(chosen).mapInPandas(count, "language string, gram long, n long")
+    counts = (_sample(rows, docs_per_language).mapInPandas(count, "language string, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     counts = counts.persist()
     try:
@@ -154,19 +157,37 @@ def identify_languages(df: DataFrame, id_col: str, text_col: str, filters: Langu
     return rows.mapInPandas(predict, f"id {rows.schema['id'].dataType.simpleString()}, language string, score double")
 
 
-def in_known_language(df: DataFrame, text_col: str, filters: LanguageFilters, least_score: float = 0.1) -> DataFrame:
+def least_scores(df: DataFrame, text_col: str, language_col: str, docs_per_language: int = 4000) -> dict[str, float]:
+    """For each language, half the median score of labelled texts that were held out of learning.
+
+    Texts in a language without labels share many n-grams with a learned one in the same script, but far fewer than its
+    own texts do.  A language without a held-out text that is recognised has no entry.
+    """
+    rows = df.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).dropna()
+    held_out = F.crc32(F.col("text").cast("binary")) % 4 == 0
+    filters = learn_languages(rows.where(~held_out), "text", "language", docs_per_language)
+    found = identify_languages(_sample(rows.where(held_out), docs_per_language), "language", "text", filters)
+    medians = found.where("id = language").groupBy("language").agg(F.percentile_approx("score", 0.5).alias("score"))
+    return {r["language"]: r["score"] / 2 for r in medians.collect()}
+
+
+def in_known_language(df: DataFrame, text_col: str, filters: LanguageFilters, least: dict[str, float] | None = None,
+                      language_col: str | None = None, least_score: float = 0.1) -> DataFrame:
     """The rows, with all their columns, whose text is in one of the learned languages.
 
-    Texts that are null, hold no letter or know fewer than ``least_score`` of the language's n-grams go.
+    Texts that are null, hold no letter or score below their language's entry in ``least`` go.  ``least_score`` holds
+    for languages without an entry, and for rows with a label in ``language_col``, as the label speaks for them too.
     """
     shared = df.sparkSession.sparkContext.broadcast(filters)
+    limits = least or {}
 
     @F.pandas_udf("boolean")
-    def known(texts: pd.Series) -> pd.Series:
+    def known(texts: pd.Series, labelled: pd.Series) -> pd.Series:
         found = [shared.value.predict(text) for text in texts]
-        return pd.Series([language != UNKNOWN and score >= least_score for language, score in found], dtype=bool)
+        return pd.Series([language != UNKNOWN and score >= (least_score if label else limits.get(language, least_score))
+                          for (language, score), label in zip(found, labelled)], dtype=bool)
 
-    return df.where(known(F.col(text_col)))
+    return df.where(known(F.col(text_col), F.col(language_col).isNotNull() if language_col else F.lit(False)))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mesura.llm import byte_pair, decontamination, encoders, language_id, near_duplicates
 from mesura.llm.components import connected_components
 
@@ -154,6 +156,20 @@ def test_language_held_out_accuracy_and_odd_texts(spark, mid_dir):
     assert {r.language for r in language_id.identify_languages(frame(spark, rows), "doc_id", "text", none).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("unlearned", ["es", "de"])
+def test_unlearned_language_in_the_same_script_goes(spark, mid_dir, unlearned):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").withColumn("true_lang", F.col("lang"))
+    hidden = (F.col("lang") == unlearned) | (F.col("doc_id") % 5 == 0)
+    docs = docs.withColumn("lang", F.when(~hidden, F.col("lang")))
+    kept = {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, mid_dir).select("doc_id").collect()}
+    rows = docs.select("doc_id", "lang", "true_lang").collect()
+    foreign = [r.doc_id in kept for r in rows if r.true_lang == unlearned]
+    unlabelled = [r.doc_id in kept for r in rows if r.true_lang != unlearned and r.lang is None]
+    assert len(foreign) > 100 and sum(foreign) <= 0.02 * len(foreign)
+    assert len(unlabelled) > 100 and sum(unlabelled) >= 0.98 * len(unlabelled)
+    assert all(r.doc_id in kept for r in rows if r.lang is not None)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
