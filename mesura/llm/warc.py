@@ -30,7 +30,7 @@ MAGIC = b"WARC/1.1\r\n"
 HEADER_END = b"\r\n\r\n"
 BLOCK = 1 << 24
 ARCHIVE = 1 << 27  # bytes at which a new archive file begins
-MOST_HEADER = 1 << 20
+READ_ON = 1 << 20  # bytes read at a time when a header goes on behind its block
 _LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)\r\n", re.I)
 RECORD = "record_id string, record_type string, url string, refers_to string, payload_digest string, payload binary"
 
@@ -96,20 +96,25 @@ def write_archives(df: DataFrame, id_col: str, url_col: str, text_col: str, leas
 def _candidates(data, begin: int, end: int, size: int) -> pd.DataFrame:
     """Possible record starts in a block, their successors and where their chains leave the block."""
     data.seek(begin)
-    found = data.read(min(size, end + len(MAGIC) - 1) - begin)
-    offsets, following = [], []
-    for match in re.finditer(re.escape(MAGIC), found):
-        at = match.start()
-        head_end = found.find(HEADER_END, at, at + MOST_HEADER)
-        head = found[at:head_end + 4]
-        if head_end < 0:  # the header goes on behind the block
-            data.seek(begin + at)
-            head = data.read(MOST_HEADER)
-            head = head[:head.find(HEADER_END) + 4]
-        length = _LENGTH.search(head)
+    found = bytearray(data.read(min(size, end + len(MAGIC) - 1) - begin))
+    starts = [match.start() for match in re.finditer(re.escape(MAGIC), found)]
+    searched = starts[-1] if starts else 0
+    while starts and found.find(HEADER_END, searched) < 0 and (more := data.read(READ_ON)):
+        searched = max(starts[-1], len(found) - len(HEADER_END) + 1)
+        found += more
+    offsets, following, head_end, length = [], [], -1, None
+    for at in starts:
+        # Look-alikes in a row share the header end and the length behind them, which are searched only once.
+        if head_end < at:
+            head_end = found.find(HEADER_END, at)
+            if head_end < 0:
+                break
+            length = _LENGTH.search(found, at, head_end + 4)
+        elif length and length.start() < at:
+            length = _LENGTH.search(found, at, head_end + 4)
         if length:
             offsets.append(begin + at)
-            following.append(begin + at + len(head) + int(length[1]) + len(HEADER_END))
+            following.append(begin + head_end + 4 + int(length[1]) + len(HEADER_END))
     leaves = dict(zip(offsets, following))
     for at in reversed(offsets):
         leaves[at] = leaves.get(leaves[at], leaves[at])

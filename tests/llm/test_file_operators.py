@@ -29,6 +29,16 @@ def test_archives_come_back_whole(spark):
     assert warc.read_archives(spark, warc.write_archives(table.limit(0), "page_id", "url", "html")).count() == 0
 
 
+def test_pages_behind_a_very_long_url_are_read(spark):
+    # Made up: a url that takes 1.2 MB when percent-encoded, and a payload of record starts without a header's end.
+    urls = {"1": "http://a", "2": "http://b/" + "é" * 200_000, "3": "http://c", "4": "http://d"}
+    table = spark.createDataFrame([(int(i), u, warc.MAGIC.decode() * 500 + i) for i, u in urls.items()],
+                                  "page_id long, url string, html string").coalesce(1)
+    folder = warc.write_archives(table, "page_id", "url", "html")
+    for block in (1 << 24, 1 << 12):
+        assert {r.record_id: r.url for r in warc.read_archives(spark, folder, block).collect()} == urls
+
+
 def test_grammar_restores_every_range(monkeypatch):
     monkeypatch.setattr(token_shards, "STEP", 16)
     rng = np.random.default_rng(5)
