@@ -27,6 +27,7 @@ from mesura.session import scratch_path
 from mesura.sources.tables import read_table
 
 MAGIC = b"WARC/1.1\r\n"
+RECORD_START = re.compile(rb"WARC/1\.[01]\r\n")  # as long as MAGIC
 HEADER_END = b"\r\n\r\n"
 BLOCK = 1 << 24
 ARCHIVE = 1 << 27  # bytes at which a new archive file begins
@@ -97,7 +98,7 @@ def _candidates(data, begin: int, end: int, size: int) -> pd.DataFrame:
     """Possible record starts in a block, their successors and where their chains leave the block."""
     data.seek(begin)
     found = bytearray(data.read(min(size, end + len(MAGIC) - 1) - begin))
-    starts = [match.start() for match in re.finditer(re.escape(MAGIC), found)]
+    starts = [match.start() for match in RECORD_START.finditer(found)]
     searched = starts[-1] if starts else 0
     while starts and found.find(HEADER_END, searched) < 0 and (more := data.read(READ_ON)):
         searched = max(starts[-1], len(found) - len(HEADER_END) + 1)
@@ -140,7 +141,7 @@ def parse_record(record: bytes) -> tuple:
     """Columns of ``RECORD`` for the bytes of one record."""
     head, _, body = record.partition(HEADER_END)
     fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
-    ids = [unquote(v.removeprefix("<urn:page:").removesuffix(">")) if v is not None else None
+    ids = [unquote(v.strip("<>").removeprefix("urn:page:")) if v is not None else None
            for v in (fields.get("warc-record-id"), fields.get("warc-refers-to"))]
     body, url = body[:-len(HEADER_END)], fields.get("warc-target-uri")
     revisit = fields.get("warc-type") == "revisit"
@@ -150,7 +151,10 @@ def parse_record(record: bytes) -> tuple:
 
 
 def read_archives(spark: SparkSession, folder: str, block: int = BLOCK) -> DataFrame:
-    """All records of the uncompressed archives in a folder, with the columns of ``RECORD``; revisits have a null payload."""
+    """All records of the uncompressed archives (WARC/1.0 or 1.1) in a folder, with the columns of ``RECORD``.
+
+    Revisits have a null payload.  A file that does not begin with a record, such as a compressed one, is an error.
+    """
     scratch = Scratch(spark, "archive-blocks")
     files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
     blocks = files.select("path", "length", F.explode(F.sequence(
@@ -160,8 +164,10 @@ def read_archives(spark: SparkSession, folder: str, block: int = BLOCK) -> DataF
         for batch in batches:
             for path, length, number in batch.itertuples(index=False):
                 with open_file(path) as data:
-                    yield _candidates(data, number * block, min((number + 1) * block, length), length).assign(
-                        path=path, block=number)
+                    found = _candidates(data, number * block, min((number + 1) * block, length), length)
+                if number == 0 and not (found["offset"] == 0).any():
+                    raise ValueError(f"{path} does not begin with a WARC/1.0 or WARC/1.1 record")
+                yield found.assign(path=path, block=number)
 
     candidates = scratch.save(blocks.repartition("path", "block").mapInPandas(
         search, "offset long, following long, leaves long, path string, block long"))

@@ -39,6 +39,19 @@ def test_pages_behind_a_very_long_url_are_read(spark):
         assert {r.record_id: r.url for r in warc.read_archives(spark, folder, block).collect()} == urls
 
 
+def test_older_archives_are_read_and_other_files_refused(spark):
+    # Made up: an archive as crawls publish it, and a file that is none.
+    record = (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:%d>\r\nContent-Type: application/http; msgtype=response\r\n"
+              b"Content-Length: 22\r\n\r\nHTTP/1.1 200 OK\r\n\r\nabc\r\n\r\n")
+    folder = scratch_path(spark, "older-archives")
+    write_file(f"{folder}/a.warc", [record % 1, record % 2])
+    got = {r.record_id: bytes(r.payload) for r in warc.read_archives(spark, folder).collect()}
+    assert got == {"urn:uuid:1": b"abc", "urn:uuid:2": b"abc"}
+    write_file(f"{folder}/b.warc.gz", [b"\x1f\x8b no archive"])
+    with pytest.raises(Exception, match="does not begin with a WARC"):
+        warc.read_archives(spark, folder)
+
+
 def test_grammar_restores_every_range(monkeypatch):
     monkeypatch.setattr(token_shards, "STEP", 16)
     rng = np.random.default_rng(5)
