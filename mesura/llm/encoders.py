@@ -6,13 +6,22 @@ import base64
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 from urllib.parse import urlsplit
 
 import numpy as np
+import regex
 
 #: How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+PIECES = 200_000  # pieces whose ids a worker remembers
+LONG_PIECE = 64  # characters from which on a piece is not remembered
+LONG_TEXT = 1 << 20  # characters from which on a text's pieces are not listed at once
+
+_pieces = regex.compile(SPLIT_PATTERN)
+
+
 def ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``values[start:start + size]`` of every range, one after the other."""
     ends = np.cumsum(sizes)
@@ -38,6 +47,41 @@ def json_encoder(path: str) -> Callable[[str], list[int]]:
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+class _PieceIds(dict):
+    """The ids of text pieces as bytes; a piece that is not known yet is encoded by the library."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self._encode(piece), "<u4").tobytes()
+        if len(piece) < LONG_PIECE:
+            if len(self) >= PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
+@lru_cache(maxsize=2)
+def piece_encoder(path: str) -> Callable[[str], bytes]:
+    """As ``json_encoder``, but with the ids as bytes (unsigned, 32 bits) and each frequent piece encoded only once.
+
+    The vocabulary must cut texts by ``SPLIT_PATTERN``; no merge reaches over the cuts, so the ids are those of the whole text.
+    """
+    ids = _PieceIds(json_encoder(path)).__getitem__
+
+    def encode(text: str) -> bytes:
+        if len(text) < LONG_TEXT:
+            return b"".join(map(ids, _pieces.findall(text)))
+        found, parts = (m[0] for m in _pieces.finditer(text)), []
+        while part := b"".join(map(ids, islice(found, 1 << 16))):
+            parts.append(part)
+        return b"".join(parts)
+
+    return encode
+
+
 @lru_cache(maxsize=2)
 def ranked_tokens(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
