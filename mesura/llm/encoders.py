@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from collections.abc import Callable
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import islice
 from urllib.parse import urlsplit
@@ -15,8 +17,7 @@ import regex
 #: How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECES = 200_000  # pieces whose ids a worker remembers
-LONG_PIECE = 64  # characters from which on a piece is not remembered
+PIECES = 150_000  # pieces whose ids a worker remembers
 LONG_TEXT = 1 << 20  # characters from which on a text's pieces are not listed at once
 
 _pieces = regex.compile(SPLIT_PATTERN)
@@ -47,20 +48,36 @@ def json_encoder(path: str) -> Callable[[str], list[int]]:
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-class _PieceIds(dict):
-    """The ids of text pieces as bytes; a piece that is not known yet is encoded by the library."""
+@contextmanager
+def no_cycle_search():
+    """Keeps Python from searching for reference cycles again and again among many remembered results."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+
+class Remembered(dict):
+    """Results by key, computed when first asked for.
+
+    At most two generations of ``size`` results are held: a full one becomes the old one, whose results come over when they are
+    asked for again, so that frequent ones stay.
+    """
+
+    def __init__(self, compute: Callable, size: int):
         super().__init__()
-        self._encode = encode
+        self._compute, self._size, self._old = compute, size, {}
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._encode(piece), "<u4").tobytes()
-        if len(piece) < LONG_PIECE:
-            if len(self) >= PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def __missing__(self, key):
+        found = self._old.get(key)
+        if found is None:
+            found = self._compute(key)
+        if len(self) >= self._size:
+            self._old = dict(self)
+            self.clear()
+        self[key] = found
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -69,7 +86,8 @@ def piece_encoder(path: str) -> Callable[[str], bytes]:
 
     The vocabulary must cut texts by ``SPLIT_PATTERN``; no merge reaches over the cuts, so the ids are those of the whole text.
     """
-    ids = _PieceIds(json_encoder(path)).__getitem__
+    encode_piece = json_encoder(path)
+    ids = Remembered(lambda piece: np.array(encode_piece(piece), "<u4").tobytes(), PIECES).__getitem__
 
     def encode(text: str) -> bytes:
         if len(text) < LONG_TEXT:

@@ -7,7 +7,8 @@ so a worker remembers how the ids of a window align.  How often two tokens are l
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -16,14 +17,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mesura.llm.encoders import piece_encoder, ranges, vocabulary_path
+from mesura.llm.encoders import Remembered, no_cycle_search, rank_encoder, ranked_tokens, ranges, vocabulary_path
 from mesura.llm.files import open_file
 from mesura.llm.scratch import Scratch
 from mesura.sources.tables import read_table
 
 TEXTS = 256  # texts aligned before their rows leave the task
-WINDOWS = 200_000  # windows that a worker remembers
-LONG_WINDOW = 256  # bytes of ids from which on a window is not remembered
+WINDOWS = 250_000  # windows that a worker remembers
 PART_PAIRS = 1 << 21  # counted pairs that a task holds at a time
 PAIR = "<u8"  # first id << 32 | second id
 
@@ -41,20 +41,10 @@ class TokenBytes:
         return ranges(self.data, self.starts[ids], self.sizes[ids]).tobytes()
 
 
-def byte_characters() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies: itself if it is visible, else one from 256 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 @lru_cache(maxsize=1)
-def _byte_level_tokens(path: str) -> TokenBytes:
-    from tokenizers import Tokenizer
-
-    known, tokenizer = byte_characters(), Tokenizer.from_file(path)
-    names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    return TokenBytes([bytes(known[c] for c in name) if all(c in known for c in name) else name.encode() for name in names])
+def _ranked(path: str) -> TokenBytes:
+    tokens = {rank: token for token, rank in ranked_tokens(path).items()}
+    return TokenBytes([tokens.get(i, b"") for i in range(max(tokens) + 1)])
 
 
 @lru_cache(maxsize=1)
@@ -66,10 +56,10 @@ def _sentence_pieces(path: str):
                                else pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(len(pieces))])
 
 
-def align_ids(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, list[int]]:
-    """The groups (as text) and the linked pairs of ids that cover the same bytes."""
+def align_ids(a: Sequence[int], b: Sequence[int], a_sizes: Sequence[int], b_sizes: Sequence[int]) -> tuple[str, list[int]]:
+    """The groups (as text) and the linked pairs of ids that cover the same bytes; sizes are those of all tokens."""
     i = j = 0
-    a_end, b_end = a_sizes[0], b_sizes[0]
+    a_end, b_end = a_sizes[a[0]], b_sizes[b[0]]
     groups, of_a, of_b, links = [], [str(a[0])], [str(b[0])], [a[0] << 32 | b[0]]
     while True:
         if a_end == b_end:
@@ -80,31 +70,26 @@ def align_ids(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]
         step_a, step_b = a_end <= b_end, b_end <= a_end
         if step_a:
             i += 1
-            a_end += a_sizes[i]
+            a_end += a_sizes[a[i]]
             of_a.append(str(a[i]))
         if step_b:
             j += 1
-            b_end += b_sizes[j]
+            b_end += b_sizes[b[j]]
             of_b.append(str(b[j]))
         links.append(a[i] << 32 | b[j])
 
 
-class _Windows(dict):
-    """How windows, given as the ids of both tokenizers in bytes, align."""
+class _Windows:
+    """Aligns texts window by window."""
 
     def __init__(self, a: TokenBytes, b: TokenBytes):
-        super().__init__()
-        self.a, self.b = a, b
-
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        a, b = (np.frombuffer(ids, "<u4") for ids in window)
-        groups, links = align_ids(a.tolist(), b.tolist(), self.a.sizes[a].tolist(), self.b.sizes[b].tolist())
-        found = groups, np.array(links, PAIR).tobytes()
-        if len(window[0]) < LONG_WINDOW:
-            if len(self) >= WINDOWS:
-                self.clear()
-            self[window] = found
-        return found
+        self.a, self.b, sizes = a, b, (a.sizes.tolist(), b.sizes.tolist())
+
+        def align(window: tuple[bytes, bytes]) -> tuple[str, bytes]:
+            groups, links = align_ids(*(memoryview(ids).cast("I") for ids in window), *sizes)
+            return groups, array("Q", links).tobytes()
+
+        self._known = Remembered(align, WINDOWS)
 
     def cuts(self, a: np.ndarray, b: np.ndarray, size: int) -> tuple[list[int], list[int]]:
         """The tokens of both at which windows begin, and the ends."""
@@ -122,20 +107,20 @@ class _Windows(dict):
 
     def align(self, a: np.ndarray, b: np.ndarray, size: int) -> tuple[str, np.ndarray]:
         from_a, from_b = self.cuts(a, b, size)
-        a_bytes, b_bytes = a.tobytes(), b.tobytes()
-        found = [self[a_bytes[4 * i:4 * j], b_bytes[4 * k:4 * m]]
+        a_bytes, b_bytes, known = a.tobytes(), b.tobytes(), self._known
+        found = [known[a_bytes[4 * i:4 * j], b_bytes[4 * k:4 * m]]
                  for i, j, k, m in zip(from_a, from_a[1:], from_b, from_b[1:])]
         return ";".join([groups for groups, _ in found]), np.frombuffer(b"".join([links for _, links in found]), PAIR)
 
 
 @lru_cache(maxsize=1)
-def _windows(byte_level: str, sentence_pieces: str) -> _Windows:
-    return _Windows(_byte_level_tokens(byte_level), _sentence_pieces(sentence_pieces)[1])
+def _windows(ranks: str, sentence_pieces: str) -> _Windows:
+    return _Windows(_ranked(ranks), _sentence_pieces(sentence_pieces)[1])
 
 
-def align_texts(df: DataFrame, id_col: str, text_col: str, byte_level: str, sentence_pieces: str) -> DataFrame:
-    """``(id, n_a, n_b, n_groups, n_links, groups, pairs, times)`` per row for the vocabulary files of a byte-level BPE (a) and
-    of a sentencepiece model (b), which every machine has.
+def align_texts(df: DataFrame, id_col: str, text_col: str, ranks: str, sentence_pieces: str) -> DataFrame:
+    """``(id, n_a, n_b, n_groups, n_links, groups, pairs, times)`` per row for the vocabulary files of a byte-level BPE (a, a file
+    of ranks) and of a sentencepiece model (b), which every machine has.
 
     Both encode the text behind one space, without special tokens.  ``groups`` holds the smallest runs of tokens that end at
     the same bytes, as ``a1,a2|b1;a3|b2,b3``.  Two tokens are linked where their bytes overlap; ``pairs`` are the different
@@ -145,22 +130,24 @@ def align_texts(df: DataFrame, id_col: str, text_col: str, byte_level: str, sent
     rows = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, (pieces, b_tokens) = piece_encoder(byte_level), _sentence_pieces(sentence_pieces)
-        a_tokens, windows = _byte_level_tokens(byte_level), _windows(byte_level, sentence_pieces)
+        encode, (pieces, b_tokens) = rank_encoder(ranks), _sentence_pieces(sentence_pieces)
+        a_tokens, windows = _ranked(ranks), _windows(ranks, sentence_pieces)
+        def aligned(text: str) -> tuple:
+            data = b" " + text.encode()
+            a = np.array(encode(" " + text), "<u4") if text else ()
+            b = np.array(pieces.encode(text, num_threads=1), "<u4") if text else ()
+            if not text or a_tokens.joined(a) != data or b_tokens.joined(b) != data:
+                return 0, 0, 0, 0, "", b"", b""
+            groups, links = windows.align(a, b, len(data))
+            pairs, times = np.unique(links, return_counts=True)
+            return (len(a), len(b), groups.count(";") + 1, len(links), groups,
+                        np.diff(pairs, prepend=pairs.dtype.type(0)).tobytes(), times.astype("<u4").tobytes())
+
         for batch in batches:
             for begin in range(0, len(batch), TEXTS):
-                part, out = batch.slice(begin, TEXTS), []
-                for text in part["text"].to_pylist():
-                    data = b" " + text.encode()
-                    a = np.frombuffer(encode(" " + text), "<u4") if text else ()
-                    b = np.array(pieces.encode(text, num_threads=1), "<u4") if text else ()
-                    if not text or a_tokens.joined(a) != data or b_tokens.joined(b) != data:
-                        out.append((0, 0, 0, 0, "", b"", b""))
-                        continue
-                    groups, links = windows.align(a, b, len(data))
-                    pairs, times = np.unique(links, return_counts=True)
-                    out.append((len(a), len(b), groups.count(";") + 1, len(links), groups,
-                                np.diff(pairs, prepend=pairs.dtype.type(0)).tobytes(), times.astype("<u4").tobytes()))
+                part = batch.slice(begin, TEXTS)
+                with no_cycle_search():
+                    out = [aligned(text) for text in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([part["id"], *map(pa.array, zip(*out))], names)
 
     names = ["id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
@@ -258,7 +245,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
 def aligned_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Aligns two public tokenizers on all documents and returns each document's figures with a digest of its groups."""
     aligned = align_texts(read_table(spark, folder, "documents"), "doc_id", "text",
-                          vocabulary_path("byte_bpe_50k.json", tokenizer_dir), vocabulary_path("piece_bpe_32k.model", tokenizer_dir))
+                          vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir), vocabulary_path("piece_bpe_32k.model", tokenizer_dir))
     digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
     scored = score_links(Scratch(spark, "aligned-texts").save(aligned.withColumn("groups", digest)))
     return scored.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from mesura.llm import token_alignment
-from mesura.llm.encoders import json_encoder, piece_encoder, vocabulary_path
+from mesura.llm.encoders import json_encoder, piece_encoder, ranked_tokens, vocabulary_path
 from mesura.llm.token_alignment import align_texts, score_links
 
 SCHEMA = "doc_id long, text string, id string, pairs int, groups string, n_a int"
@@ -21,7 +21,7 @@ def brute_force(texts):
     from sentencepiece import SentencePieceProcessor
 
     encode = json_encoder(vocabulary_path("byte_bpe_50k.json"))
-    a_bytes = token_alignment._byte_level_tokens(vocabulary_path("byte_bpe_50k.json"))
+    a_bytes = {rank: token for token, rank in ranked_tokens(vocabulary_path("byte_bpe_50k.tiktoken")).items()}
     model = SentencePieceProcessor(model_file=vocabulary_path("piece_bpe_32k.model"))
 
     def spans(ids, parts):
@@ -35,7 +35,7 @@ def brute_force(texts):
     for text in texts:
         a = encode(" " + text) if text else []
         b = model.encode(text) if text else []
-        a_parts = [a_bytes.joined([i]) for i in a]
+        a_parts = [a_bytes[i] for i in a]
         names = map(model.id_to_piece, b)
         b_parts = [bytes([int(p[3:5], 16)]) if p.startswith("<0x") and len(p) == 6 else p.replace("▁", " ").encode() for p in names]
         whole = (" " + (text or "")).encode()
@@ -63,7 +63,7 @@ def brute_force(texts):
 
 @pytest.fixture
 def vocabularies():
-    return vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    return vocabulary_path("byte_bpe_50k.tiktoken"), vocabulary_path("piece_bpe_32k.model")
 
 
 @pytest.mark.parametrize("part_pairs, windows", [(token_alignment.PART_PAIRS, token_alignment.WINDOWS), (50, 3)])
@@ -78,11 +78,12 @@ def test_equals_plain_python(spark, monkeypatch, vocabularies, part_pairs, windo
     assert got == dict(zip(ids, brute_force(TEXTS)))
 
 
-def test_pieces_encode_as_whole_texts(spark, small_dir, vocabularies):
+def test_pieces_encode_as_whole_texts(spark, small_dir):
+    path = vocabulary_path("byte_bpe_50k.json")
     texts = [r.text for r in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).where("text is not null").collect()]
     texts += [t for t in TEXTS if t] + ["long text, " * 120_000]
     for text in texts:
-        assert memoryview(piece_encoder(vocabularies[0])(text)).cast("I").tolist() == json_encoder(vocabularies[0])(text)
+        assert memoryview(piece_encoder(path)(text)).cast("I").tolist() == json_encoder(path)(text)
 
 
 def test_empty_table(spark, vocabularies):
