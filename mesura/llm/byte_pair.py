@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mesura.llm.encoders import SPLIT_PATTERN, decode, rank_encoder, vocabulary_path
 from mesura.llm.scratch import Scratch
+from mesura.llm.slices import map_slices
 from mesura.sources.tables import read_table
 
 CHUNK = 1 << 15  # characters
@@ -81,10 +82,10 @@ def _pieces(texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
                 pieces = divide(text, points)
                 yield pd.DataFrame({"row": row, "number": range(len(pieces)), "text": pieces})
 
-    points = (texts.mapInPandas(cut, "row long, number long, begin long, text string").repartition("row", "number")
-              .mapInPandas(meet, "row long, number long, place long, sure boolean")
+    points = (map_slices(map_slices(texts, cut, "row long, number long, begin long, text string").repartition("row", "number"),
+                         meet, "row long, number long, place long, sure boolean")
               .groupBy("row").agg(F.collect_list(F.struct("number", "place", "sure")).alias("points")))
-    return texts.join(points, "row", "left").mapInPandas(part, "row long, number long, text string")
+    return map_slices(texts.join(points, "row", "left"), part, "row long, number long, text string")
 
 
 def encode_texts(df: DataFrame, id_col: str, text_col: str, ranks: str, chunk: int = CHUNK,
@@ -105,10 +106,10 @@ def encode_texts(df: DataFrame, id_col: str, text_col: str, ranks: str, chunk: i
                 part = batch.iloc[begin:begin + ROWS]
                 yield part.assign(tokens=[np.array(encode_text(t), np.int32) for t in part["text"]]).drop(columns="text")
 
-    whole = rows.where(~is_long).mapInPandas(encode, f"id {kind}, tokens array<int>")
+    whole = map_slices(rows.where(~is_long), encode, f"id {kind}, tokens array<int>")
     long_rows = scratch.save(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()))
     pieces = _pieces(long_rows.select("row", "text"), chunk, overlap).repartition("row", "number")
-    joined = (pieces.mapInPandas(encode, "row long, number long, tokens array<int>").groupBy("row")
+    joined = (map_slices(pieces, encode, "row long, number long, tokens array<int>").groupBy("row")
               .agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("number", "tokens"))),
                                          lambda piece: piece["tokens"])).alias("tokens")))
     return whole.unionByName(long_rows.select("row", "id").join(joined, "row").select("id", "tokens"))
@@ -123,7 +124,7 @@ def decode_tokens(df: DataFrame, ranks: str, tokens_col: str = "tokens") -> Data
                 yield part.assign(decoded=[decode(np.asarray(ids, np.int64), ranks) for ids in part[tokens_col]])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-    return df.mapInPandas(read, f"{kinds}, decoded binary")
+    return map_slices(df, read, f"{kinds}, decoded binary")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -136,7 +137,6 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
             yield pd.DataFrame({
                 "doc_id": batch["id"], "n_tokens": [len(t) for t in batch["tokens"]],
                 "ids_sha256": [hashlib.sha256(np.asarray(t, "<u4").tobytes()).hexdigest() for t in batch["tokens"]],
-                "decoded_sha256": [hashlib.sha256(d).hexdigest() for d in batch["decoded"]]})
+                "decoded_sha256": [hashlib.sha256(decode(np.asarray(t, np.int64), ranks)).hexdigest() for t in batch["tokens"]]})
 
-    return decode_tokens(encoded, ranks).mapInPandas(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_slices(encoded, digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mesura.llm.components import connected_components
 from mesura.llm.scratch import Scratch, by_key
+from mesura.llm.slices import map_slices
 from mesura.sources.tables import read_table
 
 BLOCK = 512
@@ -74,7 +75,7 @@ def _cells(rows: DataFrame, projections: int, tables: int) -> DataFrame:
                 yield batch.iloc[at].assign(unit=[p.tobytes() for p in points], cells=cells)
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "vector")
-    return rows.mapInPandas(place, f"{kinds}, unit binary, cells array<long>")
+    return map_slices(rows, place, f"{kinds}, unit binary, cells array<long>")
 
 
 def _block_links(rows: pd.DataFrame, cosine: float) -> tuple[np.ndarray, list[tuple[int, int]]]:

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mesura.llm.slices import map_slices
 from mesura.sources.tables import read_table
 
 GRAM = 4
@@ -126,7 +127,7 @@ def learn_languages(df: DataFrame, text_col: str, language_col: str, docs_per_la
                     values, n = np.unique(np.concatenate(hashes), return_counts=True)
                     yield pd.DataFrame({"language": language, "gram": values.view(np.int64), "n": n})
 
-    counts = (_sample(rows, docs_per_language).mapInPandas(count, "language string, gram long, n long")
+    counts = (map_slices(_sample(rows, docs_per_language), count, "language string, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     counts = counts.persist()
     try:
@@ -154,7 +155,7 @@ def identify_languages(df: DataFrame, id_col: str, text_col: str, filters: Langu
                                 "score": [f[1] for f in found]}).astype({"language": object, "score": float})
 
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(predict, f"id {rows.schema['id'].dataType.simpleString()}, language string, score double")
+    return map_slices(rows, predict, f"id {rows.schema['id'].dataType.simpleString()}, language string, score double")
 
 
 def least_scores(df: DataFrame, text_col: str, language_col: str, docs_per_language: int = 4000) -> dict[str, float]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mesura.llm.components import connected_components
 from mesura.llm.scratch import Scratch, by_key
+from mesura.llm.slices import map_slices
 from mesura.sources.tables import read_table
 
 HASHES = 256
@@ -39,7 +40,7 @@ _OFFSETS = _rng.integers(0, 1 << 32, HASHES, np.uint32)[:, None]
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -158,7 +159,7 @@ def _confirmed(rows: DataFrame, keys: list[str], percent: int, miss: float) -> D
                 ids = group["id"].to_numpy()
                 yield pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]})
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(confirm, f"a {kind}, b {kind}")
+    return map_slices(rows.repartition(*keys).sortWithinPartitions(*keys), confirm, f"a {kind}, b {kind}")
 
 
 def _summaries(docs: DataFrame, width: int, rows_per_band: int) -> DataFrame:
@@ -181,7 +182,7 @@ def _summaries(docs: DataFrame, width: int, rows_per_band: int) -> DataFrame:
             yield out
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(summarise, f"id {kind}, n_shingles long, same binary, bands array<long>")
+    return map_slices(docs, summarise, f"id {kind}, n_shingles long, same binary, bands array<long>")
 
 
 def _with_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -196,8 +197,8 @@ def _with_sets(docs: DataFrame, width: int) -> DataFrame:
                                   shingles=[s.tobytes() for s in sets])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("cloud", "blocks", "id", "text").mapInPandas(
-        read, f"cloud {kind}, blocks int, id {kind}, signature binary, shingles binary")
+    return map_slices(
+        docs.select("cloud", "blocks", "id", "text"), read, f"cloud {kind}, blocks int, id {kind}, signature binary, shingles binary")
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mesura.llm.files import open_file
 from mesura.llm.scratch import Scratch
+from mesura.llm.slices import map_slices
 
 BLOCK_IDS = 1 << 22
 
@@ -47,8 +48,8 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, id_bytes: int
                                     "end": ends if len(ends) else [0], "ended": np.arange(max(1, len(ends))) < len(ends) - last})
 
     found = Scratch(spark, "document-ends").save(
-        blocks.repartition("path", "block").mapInPandas(
-            search, "path string, block long, place long, end long, ended boolean"))
+        map_slices(
+            blocks.repartition(max(1, blocks.count()), "path", "block"), search, "path string, block long, place long, end long, ended boolean"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     scanned = (found.groupBy("path", "block").agg(F.sum((F.col("place") >= 0).cast("long")).alias("n"),
                                                   F.max("end").alias("last"))

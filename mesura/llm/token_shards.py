@@ -21,9 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mesura.llm.encoders import json_encoder, vocabulary_path
+from mesura.llm.encoders import piece_encoder, vocabulary_path
 from mesura.llm.files import open_file, write_file
 from mesura.llm.scratch import Scratch
+from mesura.llm.slices import map_slices
 from mesura.session import scratch_path
 from mesura.sources.tables import read_table
 
@@ -158,7 +159,7 @@ def write_token_shards(df: DataFrame, id_col: str, text_col: str, vocabulary: st
     rows = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part = json_encoder(vocabulary), TaskContext.get().partitionId()
+        encode, part = piece_encoder(vocabulary), TaskContext.get().partitionId()
         ids, documents, size, number = [], [], 0, 0
 
         def close() -> pd.DataFrame:
@@ -168,7 +169,7 @@ def write_token_shards(df: DataFrame, id_col: str, text_col: str, vocabulary: st
 
         for batch in batches:
             for id_, text in zip(batch["id"].tolist(), batch["text"]):
-                documents.append(np.array([*encode(text), end_id], np.uint32))
+                documents.append(np.append(np.frombuffer(encode(text), "<u4"), np.uint32(end_id)))
                 ids.append(id_)
                 size += len(documents[-1])
                 if size >= SHARD_IDS:
@@ -180,7 +181,7 @@ def write_token_shards(df: DataFrame, id_col: str, text_col: str, vocabulary: st
     kind = rows.schema["id"].dataType.simpleString()
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
     return Scratch(spark, "token-shards-list").save(
-        ordered.mapInPandas(write, f"path string, place long, ids array<{kind}>, n_ids long"))
+        map_slices(ordered, write, f"path string, place long, ids array<{kind}>, n_ids long"))
 
 
 def read_token_shards(shards: DataFrame) -> DataFrame:
@@ -200,8 +201,8 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
                                         "tokens": [t.view(np.int32) for t in np.split(whole, cuts)]})
 
     kind = shards.schema["ids"].dataType.elementType.simpleString()
-    spread = shards.join(totals, "place").repartition(F.col("place"))
-    return spread.mapInPandas(read, f"id {kind}, start long, tokens array<int>")
+    spread = shards.join(totals, "place").repartition(max(1, shards.count()), "place")
+    return map_slices(spread, read, f"id {kind}, start long, tokens array<int>")
 
 
 def document_token_shards(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -214,4 +215,4 @@ def document_token_shards(spark: SparkSession, folder: str, tokenizer_dir: str |
             yield pd.DataFrame({"doc_id": batch["id"], "start": batch["start"], "n_tokens": [len(t) for t in batch["tokens"]],
                                 "ids_crc32": [zlib.crc32(np.asarray(t, "<u4").tobytes()) for t in batch["tokens"]]})
 
-    return read_token_shards(shards).mapInPandas(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_slices(read_token_shards(shards), check, "doc_id long, start long, n_tokens long, ids_crc32 long")

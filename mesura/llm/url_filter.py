@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mesura.llm.slices import map_slices
 from mesura.sources.tables import read_table
 
 #: One of these in a URL is enough to reject it.
@@ -97,7 +98,7 @@ def filter_urls(df: DataFrame, id_col: str, url_col: str, rules=(), strict: tupl
             yield out
 
     rows = df.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
-    return rows.mapInPandas(judge, f"id {rows.schema['id'].dataType.simpleString()}, {RESULT}")
+    return map_slices(rows, judge, f"id {rows.schema['id'].dataType.simpleString()}, {RESULT}")
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

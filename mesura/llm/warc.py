@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from mesura.llm.files import make_folder, open_file, write_file
 from mesura.llm.scratch import Scratch, by_key
+from mesura.llm.slices import map_slices
 from mesura.session import scratch_path
 from mesura.sources.tables import read_table
 
@@ -62,19 +63,21 @@ def write_archives(df: DataFrame, id_col: str, url_col: str, text_col: str, leas
     """Write a record for every row into a new shared folder and return it.
 
     Of rows with equal payloads of at least ``least_bytes`` bytes, that with the smallest id is a response and the others revisit
-    it.  Null texts are empty payloads.  Rows with a null id are responses with an empty id.
+    it.  Null texts are empty payloads.  Rows with a null id are responses with an empty id; rows that share id and payload are all
+    responses.
     """
     spark = df.sparkSession
     folder = scratch_path(spark, "archives")
     make_folder(folder)
     rows = df.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                      F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("payload"))
-    keyed = rows.where("id is not null").select("id", F.sha2("payload", 256).alias("same"), F.length("payload").alias("n"))
+    rows = rows.withColumn("same", F.sha2("payload", 256))
+    keyed = rows.where("id is not null").select("id", "same", F.length("payload").alias("n"))
     repeated = (keyed.where(F.col("n") >= least_bytes).groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("k"))
                 .where("k > 1").drop("k"))
     # Written first, so that its size is known and few revisits are sent to the pages instead of shuffling these.
     revisits = Scratch(spark, "revisits").save(
-        keyed.join(repeated, "same").where("id != first").select("id", F.col("first").cast("string").alias("first")).distinct())
+        keyed.join(repeated, "same").where("id != first").select("id", "same", F.col("first").cast("string").alias("first")).distinct())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number, parts, size = TaskContext.get().partitionId(), 0, [], 0
@@ -89,8 +92,8 @@ def write_archives(df: DataFrame, id_col: str, url_col: str, text_col: str, leas
             write_file(f"{folder}/part-{part:06d}-{number:06d}.warc", parts)
         yield pd.DataFrame({"files": [number + bool(parts)]})
 
-    named = rows.join(revisits, "id", "left").withColumn("id", F.col("id").cast("string"))
-    Scratch(spark, "archives-list").save(named.mapInPandas(write, "files long"))
+    named = rows.join(revisits, ["id", "same"], "left").withColumn("id", F.col("id").cast("string"))
+    Scratch(spark, "archives-list").save(map_slices(named.select("id", "url", "payload", "first"), write, "files long"))
     return folder
 
 
@@ -159,6 +162,7 @@ def read_archives(spark: SparkSession, folder: str, block: int = BLOCK) -> DataF
     files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
     blocks = files.select("path", "length", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((F.col("length") - 1) / block))).alias("block"))
+    tasks = max(1, blocks.count())  # a number of its own, as small rows that name large blocks look like little work
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -169,8 +173,8 @@ def read_archives(spark: SparkSession, folder: str, block: int = BLOCK) -> DataF
                     raise ValueError(f"{path} does not begin with a WARC/1.0 or WARC/1.1 record")
                 yield found.assign(path=path, block=number)
 
-    candidates = scratch.save(blocks.repartition("path", "block").mapInPandas(
-        search, "offset long, following long, leaves long, path string, block long"))
+    candidates = scratch.save(map_slices(
+        blocks.repartition(tasks, "path", "block"), search, "offset long, following long, leaves long, path string, block long"))
     entries = _entries(candidates, scratch).withColumn("entry", F.lit(True))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -190,8 +194,8 @@ def read_archives(spark: SparkSession, folder: str, block: int = BLOCK) -> DataF
 
     columns = [field.split()[0] for field in RECORD.split(", ")]
     marked = candidates.join(entries, ["path", "offset"], "left").withColumn("entry", F.coalesce("entry", F.lit(False)))
-    return (marked.select("path", "block", "offset", "following", "entry").repartition("path", "block")
-            .sortWithinPartitions("path", "block", "offset").mapInPandas(read, RECORD))
+    dealt = marked.select("path", "block", "offset", "following", "entry").repartition(tasks, "path", "block")
+    return map_slices(dealt.sortWithinPartitions("path", "block", "offset"), read, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,10 +210,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
             batch["payload_digest"] = [d if p is None else payload_digest(p) for d, p in zip(batch["payload_digest"], payloads)]
             yield batch.drop(columns="url")
 
-    records = Scratch(spark, "archived").save(read_archives(spark, archives).mapInPandas(
-        describe, "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes long"))
-    full = records.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"),
-                                                            F.col("payload_bytes").alias("full_bytes")).distinct()
-    return records.join(full, "refers_to", "left").select(
-        F.col("record_id").cast("long").alias("page_id"), F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"),
+    records = Scratch(spark, "archived").save(map_slices(
+        read_archives(spark, archives), describe, "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes long"))
+    full = records.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("full_bytes")).distinct()
+    return records.join(full, ["refers_to", "payload_digest"], "left").select(
+        F.col("record_id").try_cast("long").alias("page_id"), F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"),
         "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
