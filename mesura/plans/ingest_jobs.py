@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mesura.operators.profile import IDENTIFIER_NAMES
-from mesura.sources import uploads
+from mesura.session import scratch_path
+from mesura.sources import upload_tables, uploads
 from mesura.sources.tables import read_table
 from mesura.sources.writers import written_table
 
@@ -17,13 +18,36 @@ GRAIN_CLASS_CODES = {1: "Kama", 2: "Rosa", 3: "Canadiense"}
 
 
 def uploaded_csv_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """archivo_id, posicion, columna, tipo, nulos, filas, valido for every uploaded file."""
-    return uploads.describe_uploads(read_table(spark, folder, "uploaded_files"))
+    """archivo_id, posicion, columna, tipo, nulos, filas, valido for every uploaded file; writes each valid file as a typed table."""
+    parsed, described = _described_uploads(spark, folder)
+    columns = described.where("valido").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("posicion", "columna", "tipo"))).alias("columnas"))
+    nothing = F.lit(None).cast("string")
+    upload_tables.write_upload_tables(parsed, columns.withColumns({"objetivo": nothing, "tarea": nothing}),
+                                      scratch_path(spark, "uploads"))
+    return described.withColumnRenamed("id", "archivo_id")
+
+
+def _described_uploads(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All uploads cut into fields, and the description of their columns."""
+    parsed = written_table(uploads.header_names(read_table(spark, folder, "uploaded_files")), "parsed-uploads")
+    return parsed, written_table(uploads.describe_parsed(parsed), "described-uploads")
+
+
+def analyzed_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """A first report on every uploaded file: accepted or not, target and features, task, nulls, repeated rows and outliers.
+
+    Writes each accepted file as a typed table of its variables and its target.
+    """
+    parsed, described = _described_uploads(spark, folder)
+    report, plan = upload_tables.report_uploads(parsed, described, uploads.suggest_parsed(parsed, described, IDENTIFIER_NAMES))
+    upload_tables.write_upload_tables(parsed, plan, scratch_path(spark, "uploads"))
+    return report.withColumnRenamed("id", "archivo_id")
 
 
 def uploaded_csv_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: rejection reason, all-null columns and repeated headers."""
-    return uploads.upload_issues(uploaded_csv_columns(spark, folder))
+    return uploads.upload_issues(uploads.describe_uploads(read_table(spark, folder, "uploaded_files")))
 
 
 def uploaded_csv_targets(spark: SparkSession, folder: str) -> DataFrame:

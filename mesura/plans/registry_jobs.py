@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mesura.functions.columns import c, is_missing, is_numeric_type, value
 from mesura.operators import evaluate
 from mesura.operators.outliers import sigma_outliers
-from mesura.session import scratch_path
+from mesura.session import lasting_path
 from mesura.sources.tables import read_table, registry_entries, table_exists
 
 STATE_OK, STATE_NO_TABLE, STATE_NO_FEATURES, STATE_EMPTY_TARGET = "ok", "sin_tabla", "sin_variables", "objetivo_vacio"
@@ -109,9 +109,9 @@ def write_registered(spark: SparkSession, folder: str, out_folder: str) -> DataF
 
 
 def register_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """Registers every dataset: writes the usable ones with their roles to a fresh shared folder and
-    returns nombre, estado, variables, filas of all."""
-    return write_registered(spark, folder, scratch_path(spark, "registered"))
+    """Registers every dataset: writes the usable ones with their roles to the shared folder kept for this data folder, in
+    place of their earlier registration, and returns nombre, estado, variables, filas of all."""
+    return write_registered(spark, folder, lasting_path(spark, "registered", folder))
 
 
 def analyze_many(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,3 +62,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_path(spark: SparkSession, name: str, *owner: str) -> str:
+    """The sub-folder of the checkpoint folder that ``name`` has for an owner, such as a data folder; always the same one."""
+    import hashlib
+
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{name}-{hashlib.sha256('|'.join(owner).encode()).hexdigest()[:16]}"

@@ -85,7 +85,11 @@ def cells(parsed: DataFrame) -> DataFrame:
 
 def describe_uploads(df: DataFrame, id_col: str = "archivo_id", text_col: str = "contenido") -> DataFrame:
     """One row per file and header column: type, null fields, data rows and validity."""
-    parsed = header_names(df, id_col, text_col)
+    return describe_parsed(header_names(df, id_col, text_col)).withColumnRenamed("id", id_col)
+
+
+def describe_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`describe_uploads` for files that :func:`header_names` has cut into fields."""
     columns = parsed.select("id", F.size("body").cast("bigint").alias("filas"), F.size("names").alias("ncols"),
                             F.posexplode("names").alias("p", "columna"))
     columns = columns.select("id", "filas", "ncols", (F.col("p") + 1).cast("int").alias("posicion"), "columna")
@@ -98,7 +102,7 @@ def describe_uploads(df: DataFrame, id_col: str = "archivo_id", text_col: str =
     tipo = (F.when(F.coalesce("nn", F.lit(0)) == 0, F.lit("double"))
             .when(F.col("all_int"), F.lit("bigint")).when(F.col("all_num"), F.lit("double"))
             .otherwise(F.lit("string")))
-    return out.select(F.col("id").alias(id_col), "posicion", "columna", tipo.alias("tipo"),
+    return out.select("id", "posicion", "columna", tipo.alias("tipo"),
                       F.coalesce("nulos", F.lit(0)).cast("bigint").alias("nulos"), "filas",
                       ((F.col("ncols") >= 2) & (F.col("filas") >= 1)).alias("valido"))
 
@@ -122,7 +126,11 @@ def suggest_targets(df: DataFrame, id_col: str = "archivo_id", text_col: str = "
     """Per valid file: the last column that is neither an identifier nor all null
     (else the last column) and the other usable columns in order."""
     parsed = header_names(df, id_col, text_col)
-    described = describe_uploads(df, id_col, text_col).withColumnRenamed(id_col, "id")
+    return suggest_parsed(parsed, describe_parsed(parsed), identifier_names).withColumnRenamed("id", id_col)
+
+
+def suggest_parsed(parsed: DataFrame, described: DataFrame, identifier_names: Sequence[str] = ()) -> DataFrame:
+    """:func:`suggest_targets` for files cut into fields and the description of their columns."""
     cl = cells(parsed).join(described.select("id", "posicion", "tipo"), ["id", "posicion"])
     # numbers compare as numbers, text as text
     whole = F.coalesce(F.col("valor").try_cast("decimal(38,0)").cast("string"), F.col("valor"))
@@ -143,7 +151,7 @@ def suggest_targets(df: DataFrame, id_col: str = "archivo_id", text_col: str = "
         F.array_sort(F.collect_list(F.when(F.col("usable"), F.struct("posicion", "columna")))).alias("u"))
     objetivo = F.coalesce("best", "last")
     return per_file.select(
-        F.col("id").alias(id_col), objetivo.alias("objetivo"),
+        "id", objetivo.alias("objetivo"),
         F.transform(F.filter("u", lambda s: s["columna"] != objetivo), lambda s: s["columna"]).alias("variables"))
 
 
