@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mesura.llm.encoders import Remembered, no_cycle_search, rank_encoder, ranked_tokens, ranges, vocabulary_path
-from mesura.llm.files import open_file
+from mesura.sources.files import open_file
 from mesura.llm.scratch import Scratch
 from mesura.sources.tables import read_table
 

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mesura.llm.files import open_file
+from mesura.sources.files import open_file
 from mesura.llm.scratch import Scratch
 from mesura.llm.slices import map_slices
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mesura.llm.encoders import piece_encoder, vocabulary_path
-from mesura.llm.files import open_file, write_file
+from mesura.sources.files import open_file, write_file
 from mesura.llm.scratch import Scratch
 from mesura.llm.slices import map_slices
 from mesura.session import scratch_path

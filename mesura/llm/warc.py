@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mesura.llm.files import make_folder, open_file, write_file
+from mesura.sources.files import make_folder, open_file, write_file
 from mesura.llm.scratch import Scratch, by_key
 from mesura.llm.slices import map_slices
 from mesura.session import scratch_path
