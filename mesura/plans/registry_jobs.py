@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mesura.functions.columns import c, is_missing, is_numeric_type, value
 from mesura.operators import evaluate
 from mesura.operators.outliers import sigma_outliers
+from mesura.operators.target_charts import CHART, target_charts
 from mesura.session import lasting_path
 from mesura.sources.tables import read_table, registry_entries, table_exists
 
@@ -139,6 +140,17 @@ def analyze_many(spark: SparkSession, folder: str) -> DataFrame:
     return _union(spark, parts, schema)
 
 
+def registered_target_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures behind the target charts of every registered dataset that has a table."""
+    parts = []
+    for spec in registry_entries(spark, folder):
+        if table_exists(spark, folder, spec.name):
+            table = read_table(spark, folder, spec.name)
+            if spec.target in table.columns:
+                parts.append(target_charts(table, spec.target, spec.features).select(F.lit(spec.name).alias("dataset"), "*"))
+    return _union(spark, parts, f"dataset string, {CHART}")
+
+
 def analysis_summary(spark: SparkSession, folder: str) -> DataFrame:
     """dataset, registros, variables, nulos, atipicos, columna_peor, modelo, metrica."""
     preds = read_table(spark, folder, "model_predictions")
