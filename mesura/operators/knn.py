@@ -1,15 +1,4 @@
-"""Exact k-nearest-neighbour search and voting, plus an LSH approximation.
-
-The search emits only the k nearest training rows of each query row (ties in
-distance broken by the smaller training id); all pairwise distances are
-computed inside tasks with NumPy and never become rows.
-
-* When the training side fits a checked size bound, it is broadcast once and
-  each query partition is scored against it (``mapInPandas``).
-* Otherwise both sides are cut into blocks; each (query block, training
-  block) pair is one co-grouped task that keeps a partial top-k per query row,
-  and the partial lists are merged per query row.  Every task holds one block
-  of each side, whatever the table sizes.
+"""Votes and class probabilities from nearest neighbours, plus an LSH approximation of the search.
 
 Voting (uniform, or inverse distance where zero-distance neighbours take all
 the weight) runs as Spark aggregations over the neighbour rows, so one
@@ -18,120 +7,12 @@ neighbour search serves every k up to its size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest training side (rows x features) broadcast to every task.
-BROADCAST_CELLS = 8_000_000
-# Rows per block in the blocked search.
-BLOCK_ROWS = 20_000
-# Bound on the distance matrix held at once inside a task (cells).
-CHUNK_CELLS = 4_000_000
-
-NEIGHBOUR_SCHEMA = T.StructType([
-    T.StructField("qid", T.LongType()), T.StructField("rango", T.IntegerType()),
-    T.StructField("nid", T.LongType()), T.StructField("dist", T.DoubleType()),
-])
-
-
-def _top_k(q: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row of q: the k nearest rows of x by exact Euclidean distance,
-    ties by smaller id.  Returns (positions, distances, ranks) of shape (m, k)."""
-    m, n = q.shape[0], x.shape[0]
-    k = min(k, n)
-    out_idx = np.empty((m, k), dtype=np.int64)
-    out_d = np.empty((m, k), dtype=np.float64)
-    step = max(1, CHUNK_CELLS // max(1, n * max(1, x.shape[1])))
-    id_order = np.argsort(ids, kind="stable")
-    xs = x[id_order]
-    for s in range(0, m, step):
-        diff = q[s:s + step, None, :] - xs[None, :, :]
-        d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        # stable sort on distance keeps the id order among equal distances
-        part = np.argsort(d, axis=1, kind="stable")[:, :k]
-        out_idx[s:s + step] = id_order[part]
-        out_d[s:s + step] = np.take_along_axis(d, part, axis=1)
-    return out_idx, out_d, np.tile(np.arange(1, k + 1, dtype=np.int32), (m, 1))
-
-
-def _frame(qids, idx, d, ranks, ids) -> pd.DataFrame:
-    m, k = idx.shape
-    return pd.DataFrame({"qid": np.repeat(qids, k).astype(np.int64), "rango": ranks.reshape(-1).astype(np.int32),
-                         "nid": ids[idx.reshape(-1)].astype(np.int64), "dist": d.reshape(-1)})
-
-
-def _matrix(series: pd.Series) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, 0))
-    return np.vstack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
-
-
-def neighbours(train: DataFrame, query: DataFrame, k: int, id_col: str = "id",
-               features: str = "v", broadcast_cells: int = BROADCAST_CELLS) -> DataFrame:
-    """``(qid, rango, nid, dist)``: the k nearest training rows of every query row.
-
-    ``train`` and ``query`` hold a long id and an ``array<double>`` of features.
-    """
-    spark = train.sparkSession
-    n_train = train.count()
-    if n_train == 0:
-        return spark.createDataFrame([], NEIGHBOUR_SCHEMA)
-    dims = len(train.select(features).first()[0])
-    if n_train * max(dims, 1) <= broadcast_cells:
-        return _broadcast_search(train, query, k, id_col, features)
-    return _blocked_search(train, query, k, id_col, features, n_train)
-
-
-def _broadcast_search(train, query, k, id_col, features):
-    spark = train.sparkSession
-    # Size checked by the caller: n_train x dims <= the broadcast bound.
-    local = train.select(id_col, features).toPandas()
-    ids = local[id_col].to_numpy(dtype=np.int64)
-    x = _matrix(local[features])
-    bc = spark.sparkContext.broadcast((ids, x))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        b_ids, b_x = bc.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            q = _matrix(pdf[features])
-            idx, d, ranks = _top_k(q, b_x, b_ids, k)
-            yield _frame(pdf[id_col].to_numpy(), idx, d, ranks, b_ids)
-
-    return query.select(id_col, features).mapInPandas(score, NEIGHBOUR_SCHEMA)
-
-
-def _blocked_search(train, query, k, id_col, features, n_train):
-    n_query = query.count()
-    tb = max(1, -(-n_train // BLOCK_ROWS))
-    qb = max(1, -(-n_query // BLOCK_ROWS))
-    # Each query row meets every training block once, and vice versa.
-    t = (train.select(F.col(id_col).alias("id"), F.col(features).alias("v"))
-         .withColumn("tb", F.pmod(F.xxhash64("id"), F.lit(tb)))
-         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
-    q = (query.select(F.col(id_col).alias("id"), F.col(features).alias("v"))
-         .withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(qb)))
-         .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1)))))
-
-    def pair(train_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(train_pdf) == 0 or len(query_pdf) == 0:
-            return pd.DataFrame({"qid": [], "rango": [], "nid": [], "dist": []}).astype(
-                {"qid": "int64", "rango": "int32", "nid": "int64", "dist": "float64"})
-        ids = train_pdf["id"].to_numpy(dtype=np.int64)
-        idx, d, ranks = _top_k(_matrix(query_pdf["v"]), _matrix(train_pdf["v"]), ids, k)
-        return _frame(query_pdf["id"].to_numpy(), idx, d, ranks, ids)
-
-    partial = (t.groupBy("qb", "tb").cogroup(q.groupBy("qb", "tb"))
-               .applyInPandas(pair, NEIGHBOUR_SCHEMA))
-    w = Window.partitionBy("qid").orderBy("dist", "nid")
-    return (partial.withColumn("rango", F.row_number().over(w).cast("int"))
-            .where(F.col("rango") <= k))
+
+from mesura.operators.neighbour_search import neighbours
+
+__all__ = ["approximate_neighbours", "neighbour_probabilities", "neighbours", "vote", "vote_settings"]
 
 
 def vote(neigh: DataFrame, train_labels: DataFrame, k: int, weights: str = "uniform",

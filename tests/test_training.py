@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mesura.operators import knn, split
+from mesura.operators import knn, neighbour_search, split
 
 
 def _rows(spark, n=437):
@@ -53,23 +53,38 @@ def _brute(train, query, k):
     return out
 
 
-@pytest.mark.parametrize("cells", [knn.BROADCAST_CELLS, 0])
-def test_neighbours_match_brute_force(spark, cells, monkeypatch):
-    monkeypatch.setattr(knn, "BLOCK_ROWS", 7)
+@pytest.mark.parametrize("block_rows, turn_rows, k", [(20_000, 200_000, 4), (3, 5, 4), (7, 4, 35), (7, 200_000, 1)])
+def test_neighbours_match_brute_force(spark, block_rows, turn_rows, k, monkeypatch):
+    monkeypatch.setattr(neighbour_search, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(neighbour_search, "TURN_ROWS", turn_rows)
     rng = np.random.default_rng(3)
     pts = [(i, [float(x) for x in rng.integers(0, 4, size=2)]) for i in range(40)]  # many ties
-    train, query = pts[:30], pts[25:]  # some query rows are training rows (distance 0)
+    pts += [(i, [1.0, 1.0]) for i in range(40, 60)]  # one large group of equal rows
+    train, query = pts[:30] + pts[45:], pts[25:50]  # some query rows are training rows (distance 0)
     tdf = spark.createDataFrame(train, "id long, v array<double>")
     qdf = spark.createDataFrame(query, "id long, v array<double>")
-    got = knn.neighbours(tdf, qdf, 4, broadcast_cells=cells).collect()
-    want = _brute(train, query, 4)
+    got = knn.neighbours(tdf, qdf, k).collect()
     by_q = {}
-    for r in got:
-        by_q.setdefault(r["qid"], []).append((r["rango"], r["nid"], r["dist"]))
-    for qid, lst in by_q.items():
-        lst.sort()
-        assert [n for _, n, _ in lst] == [i for i, _ in want[qid]]
-    assert set(by_q) == {q for q, _ in query}
+    for r in sorted(got, key=lambda r: r.rango):
+        by_q.setdefault(r["qid"], []).append((r["nid"], r["dist"]))
+    want = _brute(train, query, k)
+    assert {q: [i for i, _ in found] for q, found in by_q.items()} == {q: [i for i, _ in found] for q, found in want.items()}
+    assert knn.neighbours(tdf.limit(0), qdf, 3).count() == 0 and knn.neighbours(tdf, qdf.limit(0), 3).count() == 0
+
+
+def test_most_pairs_are_never_compared(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    points = np.concatenate([rng.normal(m, 1, (500, 3)) for m in (0, 4, 9, 15)]).tolist()
+    train = spark.createDataFrame(list(enumerate(points)), "id long, v array<double>")
+    query = spark.createDataFrame([(i, p) for i, p in enumerate(rng.normal(4, 3, (200, 3)).tolist())], "id long, v array<double>")
+    asked = []
+    ask = neighbour_search._Index.ask
+    monkeypatch.setattr(neighbour_search._Index, "ask", lambda self, rows: asked.append((self, found := ask(self, rows))) or found)
+    got = knn.neighbours(train, query, 5)
+    want = _brute(list(enumerate(points)), [tuple(r) for r in query.collect()], 5)
+    assert {(r.qid, r.rango): r.nid for r in got.collect()} == {(q, i + 1): n for q, found in want.items() for i, (n, _) in enumerate(found)}
+    compared = sum(int(index.sizes[r.grupo]) for index, found in asked for r in found.select("grupo").collect())
+    assert compared < 0.2 * len(points) * 200
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
