@@ -71,6 +71,8 @@ class _Index:
         self.sizes, self.radii = np.zeros(len(centres), np.int64), np.full(len(centres), -np.inf)
         self.sizes[groups["grupo"]], self.radii[groups["grupo"]] = groups["n"], groups["radio"]
         self.k = k
+        # Few bytes can mean much comparing, so the number of tasks is not left to the size of the rows.
+        self.tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(self, query: DataFrame) -> DataFrame:
         """Each query row with every group it must be compared with: the first k rows' groups, or with a ``limite`` all others in reach."""
@@ -91,7 +93,7 @@ class _Index:
                     yield pd.DataFrame({"id": part["id"].to_numpy()[row], "v": part["v"].to_numpy()[row], "grupo": group.astype(np.int32),
                                         "d": gaps[row, group], "limite": limit[row, 0]})
 
-        return written_table(query.mapInPandas(choose, ASKED), "knn-asked")
+        return written_table(query.repartition(self.tasks, "id").mapInPandas(choose, ASKED), "knn-asked")
 
     def compare(self, asked: DataFrame) -> DataFrame:
         """``(qid, nid, dist)``: the k nearest rows of each block that a query row was sent to."""
@@ -128,7 +130,7 @@ class _Index:
                     yield pd.DataFrame({"qid": np.repeat(part["id"].to_numpy(), [len(i) for i, _ in found]),
                                         "nid": np.concatenate([i for i, _ in found]), "dist": np.concatenate([d for _, d in found])})
 
-        both = train.unionByName(query).repartition(*keys).sortWithinPartitions(*keys, "lado")
+        both = train.unionByName(query).repartition(self.tasks, *keys).sortWithinPartitions(*keys, "lado")
         return both.mapInPandas(search, "qid long, nid long, dist double")
 
 
