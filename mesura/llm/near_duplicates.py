@@ -38,17 +38,6 @@ _FACTORS = (_rng.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uin
 _OFFSETS = _rng.integers(0, 1 << 32, HASHES, np.uint32)[:, None]
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 100_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_word_hashes = _WordHashes()
-
-
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted 64-bit hashes of a text's different runs of ``width`` words.
 
@@ -60,7 +49,7 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     parts = []
     for begin in range(0, len(words) - width + 1 if width else 0, WORDS_AT_ONCE):
         piece = words[begin:begin + WORDS_AT_ONCE + width - 1]
-        hashes = np.fromiter(map(_word_hashes.__getitem__, piece), np.uint64, len(piece))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, piece), np.uint64, len(piece))
         n = len(piece) - width + 1
         mixed = np.full(n, width, np.uint64)
         for k in range(width):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from mesura.session import scratch_path
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Sends at most ``rows`` rows at a time to Python workers, as whole texts are large; the session's setting comes back."""
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
 class Scratch:
     """Writes intermediate tables where every executor can read them again.
 
@@ -24,7 +39,8 @@ class Scratch:
 
     def save(self, df: DataFrame) -> DataFrame:
         path = scratch_path(self.spark, self.name)
-        df.write.parquet(path)
+        with small_batches(self.spark):
+            df.write.parquet(path)
         saved = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(saved)] = (saved, path)
         return saved
