@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mesura.operators import knn, neighbour_search, split
+from mesura.operators import knn, neighbour_search, selection, split
 
 
 def _rows(spark, n=437):
@@ -245,3 +245,9 @@ def test_regression_selection_is_saved(spark, small_dir, monkeypatch):
     winner = next(r for r in result if r["ganador"])
     assert (run["dataset"], run["modelo"], run["valor"]) == ("student_records", winner["modelo"], winner["r2"])
     assert tj.student_train_select_regression(spark, small_dir).collect() == result
+
+
+def test_too_few_rows_leave_one_neighbour():
+    grid = [{"n_neighbors": k, "weights": w} for k in (3, 5) for w in ("uniform", "distance")]
+    assert selection.usable_neighbour_counts(grid, 4) == grid[:2]
+    assert selection.usable_neighbour_counts(grid, 2) == [{"n_neighbors": 1, "weights": "uniform"}]
