@@ -4,10 +4,8 @@
   skewness of many columns in ONE aggregate (map-side partial aggregation, a
   single tiny exchange), then turns the one-row result into one row per column.
 * :func:`exact_quantiles` finds exact, linearly interpolated quantiles without
-  holding any column in one buffer: a sketch brackets each wanted rank, and
-  only the values inside the brackets are ranked; as a checked fallback, value
-  counts are bucketed by approximate quantile edges and only the buckets that
-  hold a wanted rank are ranked.
+  holding any column in one buffer: sketched cuts narrow down where each wanted
+  rank lies, exact counts confirm it, and only the few values left are sorted.
 * :func:`modes` finds the most frequent value per column from pre-aggregated
   value counts (smallest value on ties).
 """
@@ -22,14 +20,12 @@ from pyspark.sql import functions as F
 
 from mesura.functions.columns import long_values, value
 
-# Number of approximate buckets used to locate exact ranks.  Each bucket holds
-# about 1/EDGE_BUCKETS of a column's distinct values.
-EDGE_BUCKETS = 256
-EDGE_ACCURACY = 10000
-# Up to this many values in all, Spark's exact ``percentile`` (one buffer of
-# distinct values per column) is bounded and fastest; beyond it the sketch
-# brackets are used.
-BUFFER_LIMIT = 5_000_000
+# Parts into which a sketch cuts the values around a wanted rank, and the sketch's accuracy: a cut is off by at most
+# 1/ACCURACY of the values.
+CUTS = 1000
+ACCURACY = 10_000
+# So many values between two cuts are sorted in one buffer.
+FEW_VALUES = 20_000
 
 
 _MEASURES = {
@@ -71,142 +67,117 @@ def column_moments(df: DataFrame, columns: Sequence[str], name_col: str = "colum
     return one.select(F.inline(F.array(*structs)))
 
 
-def _lower_bound(edges: str, target: str, steps: int) -> F.Column:
-    """Number of entries of the sorted array ``edges`` strictly below ``target``,
-    found by binary search in ``steps`` halvings (JVM-side higher-order function)."""
-    mid = "cast((acc.lo + acc.hi) div 2 as int)"
-    return F.expr(
-        f"aggregate(sequence(1, {steps}), named_struct('lo', 0, 'hi', size({edges})), "
-        f"(acc, i) -> if(acc.lo >= acc.hi, acc, "
-        f"if(element_at({edges}, {mid} + 1) < {target}, "
-        f"named_struct('lo', {mid} + 1, 'hi', acc.hi), "
-        f"named_struct('lo', acc.lo, 'hi', {mid})))).lo"
-    )
+BEFORE, ON_LOWER, BETWEEN, ON_UPPER = range(4)
+
+
+def _counted_brackets(long: DataFrame, brackets: dict | None, name_col: str, value_col: str):
+    """Counts the values before, on and between the ends of each column's brackets, which are sorted and share ends at most.
+
+    ``brackets`` maps a column to ``{(lower, upper, few): ranks}``; None stands for one endless bracket for every column.
+    Between the ends, few values are counted one by one and others are cut by a sketch.  Rows: ``name, zone`` (the bracket,
+    or how many there are beyond the last), ``place, at`` (a single value), ``n, upto`` (values up to here) and ``cuts``.
+    """
+    v = F.col(value_col)
+    if brackets is None:
+        width, any_cut = 1, True
+        tagged = long.select("*", F.lit(-math.inf).alias("lo0"), F.lit(math.inf).alias("hi0"), F.lit(False).alias("few0"))
+    else:
+        width = max(len(of_column) for of_column in brackets.values())
+        any_cut = any(not few for of_column in brackets.values() for _lo, _hi, few in of_column)
+        rows = [(name, [rank for ranks in of_column.values() for rank in ranks],
+                 *[end for bracket in of_column for end in bracket], *[None] * (3 * (width - len(of_column))))
+                for name, of_column in brackets.items()]
+        ends = ", ".join(f"lo{i} double, hi{i} double, few{i} boolean" for i in range(width))
+        # One row per column, with at most two brackets per probability: a bounded broadcast.
+        table = F.broadcast(long.sparkSession.createDataFrame(
+            rows, f"{name_col} {long.schema[name_col].dataType.simpleString()}, ranks array<bigint>, {ends}"))
+        tagged = long.join(table.drop("ranks"), name_col)
+    zone = sum((F.when(v > F.col(f"hi{i}"), 1).otherwise(0) for i in range(width)), F.lit(0))
+    tagged = tagged.withColumn("zone", zone)
+    lo, hi, few = (F.coalesce(*[F.when(F.col("zone") == i, F.col(f"{end}{i}")) for i in range(width)])
+                   for end in ("lo", "hi", "few"))
+    tagged = tagged.withColumn("place", F.when(v == lo, ON_LOWER).when(v == hi, ON_UPPER)
+                               .when((v > lo) & (v < hi), BETWEEN).otherwise(BEFORE))
+    inside = F.col("place") == BETWEEN
+    fractions = [k / CUTS for k in range(1, CUTS)]
+    cuts = F.percentile_approx(F.when(inside & ~few, v), fractions, ACCURACY) if any_cut else F.first(F.lit(None))
+    found = (tagged.groupBy(F.col(name_col), "zone", "place", F.when(inside & few, v).alias("at"))
+             .agg(F.count(F.lit(1)).alias("n"), cuts.alias("cuts")))
+    in_order = Window.partitionBy(name_col).orderBy("zone", "place", "at")
+    found = found.withColumn("upto", F.sum("n").over(in_order))
+    if brackets is not None:
+        wanted = F.exists("ranks", lambda rank: (rank >= F.col("upto") - F.col("n")) & (rank < F.col("upto")))
+        found = found.join(table.select(name_col, "ranks"), name_col).where(wanted)
+    return found.select(F.col(name_col).alias("name"), "zone", "place", "at", "n", "upto", "cuts").collect()
+
+
+def _separate(open_ranks: dict) -> dict:
+    """Brackets of each column in order, with their ranks; those that overlap become one."""
+    merged: dict = {}
+    for (name, rank), (lo, hi, most) in sorted(open_ranks.items(), key=lambda item: (item[0][0], item[1][:2])):
+        of_column = merged.setdefault(name, [])
+        if of_column and lo < of_column[-1][1]:
+            last = of_column[-1]
+            last[1], last[3] = max(last[1], hi), [*last[3], rank]
+            last[2] += 0 if (lo, hi) == last[4] else most
+        else:
+            of_column.append([lo, hi, most, [rank], None])
+        of_column[-1][4] = (lo, hi)
+    return {name: {(float(lo), float(hi), most <= FEW_VALUES): ranks for lo, hi, most, ranks, _ in of_column}
+            for name, of_column in merged.items()}
 
 
 def exact_quantiles_long(long: DataFrame, probs: Sequence[float], name_col: str = "columna",
                          value_col: str = "valor") -> DataFrame:
     """Exact quantiles of ``(name_col, value_col)`` rows (NULL values already dropped).
 
-    Quantile p sits at 0-based position p·(n−1) of the sorted values, linearly
-    interpolated between its neighbours.  A Greenwald-Khanna sketch brackets each
-    wanted rank between two of its quantiles (its rank error is bounded); one
-    more pass counts the values below each bracket and ranks only the values
-    inside it (as value counts), so no shuffle carries more than the bracketed
-    distinct values.  If a
-    bracket misses its rank (the bound is checked), the bucketed method is used.
-    Output: ``(name_col, p, q)``.
-    """
-    total = long.count()
-    if total <= BUFFER_LIMIT:
-        # every column holds at most BUFFER_LIMIT values: a bounded buffer
-        q = long.groupBy(name_col).agg(F.percentile(value_col, [float(p) for p in probs]).alias("qs"))
-        return q.select(name_col, F.posexplode("qs").alias("i", "q")).select(
-            name_col, F.array(*[F.lit(float(p)) for p in probs])[F.col("i")].alias("p"), "q")
-    accuracy = int(min(1_000_000, max(10_000, total // 2_000)))
-    width = 3.0 / accuracy
-    fracs = []
-    for p in probs:
-        fracs += [max(0.0, p - width), min(1.0, p + width)]
-    sketch = long.groupBy(name_col).agg(
-        F.count(F.lit(1)).alias("n"), F.min(value_col).alias("lo0"), F.max(value_col).alias("hi0"),
-        F.percentile_approx(value_col, fracs, accuracy).alias("e"))
-    brackets = sketch.select(name_col, "n", F.inline(F.array(*[
-        F.struct(F.lit(float(p)).alias("p"),
-                 (F.col("lo0") if p - width <= 0 else F.col("e")[2 * i]).alias("lo"),
-                 (F.col("hi0") if p + width >= 1 else F.col("e")[2 * i + 1]).alias("hi"))
-        for i, p in enumerate(probs)])))
-    brackets = (brackets.withColumn("pos", F.col("p") * (F.col("n") - 1))
-                .withColumn("r_lo", F.floor("pos").cast("long")).withColumn("r_hi", F.ceil("pos").cast("long")))
-    # one row per column and probability: a bounded broadcast
-    tagged = long.join(F.broadcast(brackets.select(name_col, "p", "lo", "hi")), name_col)
-    below = tagged.groupBy(name_col, "p").agg(
-        F.count_if(F.col(value_col) < F.col("lo")).alias("below"),
-        F.count_if((F.col(value_col) >= F.col("lo")) & (F.col(value_col) <= F.col("hi"))).alias("inside"))
-    # One row per column and probability: brought back to check the sketch's bound.
-    checked = brackets.join(below, [name_col, "p"], "left").select(
-        name_col, "p", "pos", "r_lo", "r_hi", F.coalesce("below", F.lit(0)).alias("below"),
-        F.coalesce("inside", F.lit(0)).alias("inside")).collect()
-    if any(not (r["below"] <= r["r_lo"] and r["r_hi"] < r["below"] + r["inside"]) for r in checked):
-        return exact_quantiles_bucketed(long, probs, name_col, value_col)
-    spark = long.sparkSession
-    check = spark.createDataFrame([(r[name_col], r["p"], float(r["pos"]), r["r_lo"], r["r_hi"], r["below"])
-                                   for r in checked],
-                                  f"{name_col} string, p double, pos double, r_lo long, r_hi long, below long")
-    # Rank bracketed values through their counts, so a value repeated across a
-    # third of the table is one row in the window, not a third of the table.
-    inside = (tagged.where((F.col(value_col) >= F.col("lo")) & (F.col(value_col) <= F.col("hi")))
-              .groupBy(name_col, "p", value_col).agg(F.count(F.lit(1)).alias("cnt")))
-    w = Window.partitionBy(name_col, "p").orderBy(value_col)
-    ranked = (inside.join(F.broadcast(check), [name_col, "p"])
-              .withColumn("end", F.col("below") + F.sum("cnt").over(w))
-              .withColumn("begin", F.col("end") - F.col("cnt")))
-
-    def holds(rank):
-        return (F.col(rank) >= F.col("begin")) & (F.col(rank) < F.col("end"))
-
-    picked = (ranked.where(holds("r_lo") | holds("r_hi"))
-              .groupBy(name_col, "p", "pos", "r_lo").agg(
-                  F.max(F.when(holds("r_lo"), F.col(value_col))).alias("v_lo"),
-                  F.max(F.when(holds("r_hi"), F.col(value_col))).alias("v_hi")))
-    return picked.select(name_col, "p", (F.col("v_lo") + (F.col("pos") - F.col("r_lo"))
-                                         * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
-
-
-def exact_quantiles_bucketed(long: DataFrame, probs: Sequence[float], name_col: str = "columna",
-                             value_col: str = "valor", buckets: int = EDGE_BUCKETS) -> DataFrame:
-    """Exact quantiles of ``(name_col, value_col)`` rows (NULL values already dropped),
-    by bucketing value counts (used when a sketch bracket misses).
-
-    Quantile p sits at 0-based position p·(n−1) of the sorted values, linearly
-    interpolated between its neighbours.  Output: ``(name_col, p, q)``.
+    Quantile p sits at 0-based position p·(n−1) of the sorted values, linearly interpolated between its neighbours.  A pass
+    over the rows cuts the values into CUTS parts by a sketch; the next one counts exactly what lies before, on and between
+    the cuts around each wanted rank.  A rank on a cut is found, however often its value repeats; between two cuts, the
+    values are ranked once they are few (FEW_VALUES), and cut again before.  Each pass leaves under 1/200 of the values, so
+    two passes do for millions of values and a third for billions; only counts, cuts and few values are shuffled.
+    Output: ``(name_col, p, q)``, one row per column and probability.
     """
-    counts = long.groupBy(name_col, value_col).agg(F.count(F.lit(1)).alias("cnt"))
-    fractions = [k / buckets for k in range(1, buckets)]
-    edges = long.groupBy(name_col).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value_col, fractions, EDGE_ACCURACY).alias("edges"),
-    )
-    steps = max(1, math.ceil(math.log2(buckets + 1)) + 1)
-    # edges holds one row per column with at most `buckets` doubles: bounded.
-    bucketed = (counts.join(F.broadcast(edges), name_col)
-                .withColumn("bucket", _lower_bound("edges", value_col, steps))
-                .select(name_col, value_col, "cnt", "bucket"))
-    totals = bucketed.groupBy(name_col, "bucket").agg(F.sum("cnt").alias("bn"))
-    by_col = Window.partitionBy(name_col).orderBy("bucket")
-    totals = totals.withColumn("start", F.sum("bn").over(by_col) - F.col("bn"))
-
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (edges.select(name_col, "n", F.explode(probs_arr).alias("p"))
-               .withColumn("pos", F.col("p") * (F.col("n") - 1))
-               .withColumn("r_lo", F.floor("pos").cast("long"))
-               .withColumn("r_hi", F.ceil("pos").cast("long")))
-    wanted = (targets.select(name_col, "p", F.explode(F.array(
-        F.struct(F.lit("lo").alias("side"), F.col("r_lo").alias("rank")),
-        F.struct(F.lit("hi").alias("side"), F.col("r_hi").alias("rank")))).alias("w"))
-        .select(name_col, "p", "w.side", "w.rank"))
-    # Small x small: columns x buckets against columns x probs x 2.
-    located = (wanted.join(totals, name_col)
-               .where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("bn")))
-               .select(name_col, "p", "side", "rank", "bucket", "start"))
-    needed = located.select(name_col, "bucket", "start").distinct()
-    in_bucket = Window.partitionBy(name_col, "bucket").orderBy(value_col)
-    ranked = (bucketed.join(F.broadcast(needed), [name_col, "bucket"])
-              .withColumn("end", F.col("start") + F.sum("cnt").over(in_bucket))
-              .withColumn("begin", F.col("end") - F.col("cnt")))
-    hits = (located.alias("l").join(
-        ranked.alias("r"),
-        (F.col(f"l.{name_col}") == F.col(f"r.{name_col}")) & (F.col("l.bucket") == F.col("r.bucket"))
-        & (F.col("l.rank") >= F.col("r.begin")) & (F.col("l.rank") < F.col("r.end")))
-        .select(F.col(f"l.{name_col}").alias(name_col), F.col("l.p").alias("p"),
-                F.col("l.side").alias("side"), F.col(f"r.{value_col}").alias("v")))
-    pivot = hits.groupBy(name_col, "p").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("v_hi"))
-    return (pivot.join(targets.select(name_col, "p", "pos", "r_lo"), [name_col, "p"])
-            .select(name_col, "p",
-                    (F.col("v_lo") + (F.col("pos") - F.col("r_lo")) * (F.col("v_hi") - F.col("v_lo")))
-                    .alias("q")))
+    values: dict[tuple, float] = {}
+    sizes: dict = {}
+    first = _counted_brackets(long, None, name_col, value_col)
+    for row in first:
+        sizes[row["name"]] = max(sizes.get(row["name"], 0), row["upto"])
+    wanted = {(name, f(p * (n - 1))) for name, n in sizes.items() for p in probs for f in (math.floor, math.ceil)}
+    brackets = {name: {(-math.inf, math.inf, False): [rank for of, rank in wanted if of == name]} for name in sizes}
+    found = first
+    while brackets:
+        open_ranks = {}
+        by_column: dict = {}
+        for row in found:
+            by_column.setdefault(row["name"], []).append(row)
+        for name, of_column in brackets.items():
+            ends = [*of_column, (math.inf, math.inf, False)]
+            for rank in (rank for ranks in of_column.values() for rank in ranks):
+                row = next(r for r in by_column[name] if r["upto"] - r["n"] <= rank < r["upto"])
+                lo, hi, _few = ends[row["zone"]]
+                if row["place"] == BEFORE:  # the sketch was further off than it promises
+                    lo, hi, most = ends[row["zone"] - 1][1] if row["zone"] else -math.inf, lo, row["n"]
+                elif row["place"] == BETWEEN and row["at"] is None:
+                    edges = [lo, *row["cuts"], hi]
+                    step = (rank - row["upto"] + row["n"]) * CUTS // row["n"]
+                    lo, hi, most = edges[max(0, step - 1)], edges[min(CUTS, step + 2)], 4 * row["n"] // CUTS + 2
+                else:
+                    lo = hi = {ON_LOWER: lo, BETWEEN: row["at"], ON_UPPER: hi}[row["place"]]
+                if lo == hi:
+                    values[name, rank] = lo
+                else:
+                    open_ranks[name, rank] = (lo, hi, most)
+        brackets = _separate(open_ranks)
+        found = _counted_brackets(long, brackets, name_col, value_col) if brackets else []
+    result = []
+    for name, n in sizes.items():
+        for p in probs:
+            place = p * (n - 1)
+            lower, upper = values[name, math.floor(place)], values[name, math.ceil(place)]
+            result.append((name, float(p), lower if lower == upper else lower + (place - math.floor(place)) * (upper - lower)))
+    return long.sparkSession.createDataFrame(
+        result, f"{name_col} {long.schema[name_col].dataType.simpleString()}, p double, q double")
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

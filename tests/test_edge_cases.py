@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from mesura.functions import stats
 from mesura.functions.stats import exact_quantiles
 from mesura.operators import outliers, profile
 
@@ -54,57 +55,35 @@ def test_value_on_bound_is_not_outlier(spark):
     assert r["inferior"] == 0.0 and r["superior"] == 2.0 and r["atipicos"] == 0
 
 
-def test_exact_quantiles_match_numpy(spark, monkeypatch):
-    from mesura.functions import stats
-
-    monkeypatch.setattr(stats, "BUFFER_LIMIT", 0)  # take the sketch-bracket path
+@pytest.mark.parametrize("cuts, few", [(1000, 20_000), (16, 9)])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, cuts, few):
+    monkeypatch.setattr(stats, "CUTS", cuts)
+    monkeypatch.setattr(stats, "FEW_VALUES", few)  # the smaller, the more often the values are cut before they are sorted
     rng = np.random.default_rng(7)
-    vals = np.concatenate([rng.integers(0, 50, 3000).astype(float), rng.normal(size=500), [1e9, -1e9]])
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    columns = {
+        "skewed": np.concatenate([rng.integers(0, 50, 3000).astype(float), rng.normal(size=500), [1e9, -1e9]]),
+        "hot": np.array([5.0] * 1200 + [float(i) for i in range(1200)] + [float(1000 + i) for i in range(1104)]),
+        "close": 1.0 + rng.integers(0, 900, 3504) * 2.0 ** -52,
+        "constant": np.zeros(3504),
+    }
+    columns["skewed"] = np.resize(columns["skewed"], 3504)
+    rows = [tuple(float(v) for v in row) for row in zip(*columns.values())]
+    df = spark.createDataFrame(rows + [(None, float("nan"), 1.0, 0.0)], ", ".join(f"{name} double" for name in columns))
+    columns["close"], columns["constant"] = np.append(columns["close"], 1.0), np.append(columns["constant"], 0.0)
     probs = [0.0, 0.1, 0.25, 0.5, 1 / 3, 0.75, 0.99, 1.0]
-    got = {r["p"]: r["q"] for r in exact_quantiles(df, ["v"], probs).collect()}
-    for p in probs:
-        assert got[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-9)
-
-
-def test_bucketed_quantiles_match_numpy(spark):
-    from mesura.functions.columns import long_values
-    from mesura.functions.stats import exact_quantiles_bucketed
-
-    rng = np.random.default_rng(11)
-    vals = np.concatenate([rng.integers(0, 9, 2000).astype(float), rng.exponential(size=300)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = {r["p"]: r["q"] for r in exact_quantiles_bucketed(long_values(df, ["v"]), probs, buckets=16).collect()}
-    for p in probs:
-        assert got[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
-
-
-def test_quantiles_with_a_hot_value(spark, monkeypatch):
-    from mesura.functions import stats
-
-    monkeypatch.setattr(stats, "BUFFER_LIMIT", 0)  # take the sketch-bracket path
-    # one value holds a third of the rows and sits at the median
-    vals = [5.0] * 400 + [float(i) for i in range(400)] + [float(1000 + i) for i in range(400)]
-    df = spark.createDataFrame([(v,) for v in vals], "v double")
-    probs = [0.25, 0.5, 0.75]
-    got = {r["p"]: r["q"] for r in exact_quantiles(df, ["v"], probs).collect()}
-    for p in probs:
-        assert got[p] == pytest.approx(float(np.quantile(vals, p)))
-
-
-@pytest.mark.parametrize("limit", [0, 10 ** 9])
-def test_both_quantile_paths_agree(spark, monkeypatch, limit):
-    from mesura.functions import stats
-
-    monkeypatch.setattr(stats, "BUFFER_LIMIT", limit)
-    rng = np.random.default_rng(5)
-    vals = np.concatenate([rng.integers(0, 20, 1500).astype(float), rng.normal(size=700)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    probs = [0.0, 0.25, 0.5, 2 / 3, 1.0]
-    got = {r["p"]: r["q"] for r in stats.exact_quantiles(df, ["v"], probs).collect()}
-    for p in probs:
-        assert got[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
+    got = {(r["columna"], r["p"]): r["q"] for r in exact_quantiles(df.repartition(5), list(columns), probs).collect()}
+    assert len(got) == len(columns) * len(probs)
+    for name, values in columns.items():
+        for p in probs:
+            assert got[name, p] == pytest.approx(float(np.quantile(values, p)), rel=1e-15, abs=1e-12)
+
+
+def test_exact_quantiles_of_few_and_endless_values(spark):
+    df = spark.createDataFrame([(1.0, float("inf")), (2.0, float("inf")), (None, -1.0)], "two double, endless double")
+    got = {(r["columna"], r["p"]): r["q"] for r in exact_quantiles(df, ["two", "endless"], [0.25, 0.5, 1.0]).collect()}
+    assert got == {("two", 0.25): 1.25, ("two", 0.5): 1.5, ("two", 1.0): 2.0,
+                   ("endless", 0.25): float("inf"), ("endless", 0.5): float("inf"), ("endless", 1.0): float("inf")}
+    assert exact_quantiles(df.limit(0), ["two"], [0.5]).count() == 0
 
 
 def test_binary_and_one_hot_encoding(spark):
