@@ -9,6 +9,9 @@ stopping the others.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +19,15 @@ from mesura.functions.columns import c, is_missing, is_numeric_type, value
 from mesura.operators import evaluate
 from mesura.operators.outliers import sigma_outliers
 from mesura.operators.target_charts import CHART, target_charts
+from mesura.plans import training_jobs
 from mesura.session import lasting_path
+from mesura.sources import model_store
 from mesura.sources.tables import read_table, registry_entries, table_exists
 
 STATE_OK, STATE_NO_TABLE, STATE_NO_FEATURES, STATE_EMPTY_TARGET = "ok", "sin_tabla", "sin_variables", "objetivo_vacio"
+CLASSES, NUMBERS = "clasificacion", "regresion"
+# Datasets that are trained side by side.
+DATASETS_AT_ONCE = 4
 
 
 def _present(spec, table) -> list[str]:
@@ -31,6 +39,17 @@ def _present(spec, table) -> list[str]:
     return out
 
 
+def detected_task(table: DataFrame, target: str) -> DataFrame:
+    """distintos, tarea ('clasificacion' / 'regresion') of a target column: few whole numbers and text are classes."""
+    v = value(table, target)
+    numeric = is_numeric_type(table.schema[target].dataType)
+    agg = table.where(v.isNotNull()).agg(
+        F.count_distinct(v).alias("distintos"),
+        (F.coalesce(F.bool_and(v % 1 == 0), F.lit(True)) if numeric else F.lit(False)).alias("whole"))
+    tarea = (F.when(F.col("whole") & (F.col("distintos") <= 15), CLASSES).otherwise(NUMBERS) if numeric else F.lit(CLASSES))
+    return agg.select(F.col("distintos").cast("bigint").alias("distintos"), tarea.alias("tarea"))
+
+
 def registered_detect_task(spark: SparkSession, folder: str) -> DataFrame:
     """dataset, objetivo, distintos, tarea ('clasificacion' / 'regresion') per registered table."""
     parts = []
@@ -38,17 +57,9 @@ def registered_detect_task(spark: SparkSession, folder: str) -> DataFrame:
         if not table_exists(spark, folder, spec.name):
             continue
         t = read_table(spark, folder, spec.name)
-        if spec.target not in t.columns:
-            continue
-        v = value(t, spec.target)
-        numeric = is_numeric_type(t.schema[spec.target].dataType)
-        agg = t.where(v.isNotNull()).agg(
-            F.count_distinct(v).alias("distintos"),
-            (F.coalesce(F.bool_and(v % 1 == 0), F.lit(True)) if numeric else F.lit(False)).alias("whole"))
-        tarea = (F.when(F.col("whole") & (F.col("distintos") <= 15), "clasificacion").otherwise("regresion")
-                 if numeric else F.lit("clasificacion"))
-        parts.append(agg.select(F.lit(spec.name).alias("dataset"), F.lit(spec.target).alias("objetivo"),
-                                F.col("distintos").cast("bigint").alias("distintos"), tarea.alias("tarea")))
+        if spec.target in t.columns:
+            parts.append(detected_task(t, spec.target).select(F.lit(spec.name).alias("dataset"),
+                                                              F.lit(spec.target).alias("objetivo"), "*"))
     return _union(spark, parts, "dataset string, objetivo string, distintos bigint, tarea string")
 
 
@@ -140,6 +151,55 @@ def analyze_many(spark: SparkSession, folder: str) -> DataFrame:
     return _union(spark, parts, schema)
 
 
+class NotTrainable(Exception):
+    """A dataset lacks what training needs; the message names it."""
+
+
+def _trained(spark: SparkSession, folder: str, spec) -> tuple:
+    """A registered dataset's row of :func:`train_many`; raises NotTrainable with the reason if it cannot be trained on."""
+    if not table_exists(spark, folder, spec.name):
+        raise NotTrainable(STATE_NO_TABLE)
+    task = detected_task(read_table(spark, folder, spec.name), spec.target).first()["tarea"]
+    classification = task == CLASSES
+    failed = {r["regla"] for r in training_jobs.trainability_rules(*training_jobs.model_input(spark, folder, spec.name))
+              .where("not cumple").collect()}
+    for rule in ("variables", "filas", *(("clases", "filas_por_clase") if classification else ())):
+        if rule in failed:
+            raise NotTrainable(rule)
+    run = model_store.load_extra(spark, training_jobs.selection_store(spark, folder, spec.name, classification))
+    model, _order, _params, cv_score, metric = next(row for row in run["rows"] if row[-1])[:5]
+    cv_metric = "R²" if not classification else "exactitud balanceada" if run["classes"] == 2 else "F1 macro"
+    return (spec.name, task, run["training_rows"], run["test_rows"], run["folds"], cv_metric, model, cv_score, metric, None)
+
+
+def train_many(spark: SparkSession, folder: str) -> DataFrame:
+    """dataset, tarea, filas_entrenamiento, filas_prueba, particiones, metrica_cv, modelo, cv_score, metrica, error.
+
+    Selects a model for every registered dataset, several datasets side by side.  Each one's Spark jobs form a job group in
+    a scheduler pool of its own (``spark.scheduler.mode=FAIR`` shares the executors evenly); if one fails, its remaining jobs
+    are stopped, the reason becomes its ``error`` and the others go on.  Models, test predictions and run records are saved
+    as by the single selections, and a dataset whose files have not changed is not trained again.
+    """
+    context = spark.sparkContext
+
+    def train(spec) -> tuple:
+        group = f"train-{spec.name}-{uuid.uuid4().hex[:8]}"
+        context.setJobGroup(group, f"model selection of {spec.name}")
+        context.setLocalProperty("spark.scheduler.pool", spec.name)
+        try:
+            return _trained(spark, folder, spec)
+        except Exception as error:  # reported in the dataset's row; the others go on
+            context.cancelJobGroup(group)
+            reason = str(error) if isinstance(error, NotTrainable) else f"{type(error).__name__}: {error}".splitlines()[0]
+            return (spec.name, *[None] * 8, reason)
+
+    with ThreadPoolExecutor(DATASETS_AT_ONCE) as pool:
+        rows = list(pool.map(train, registry_entries(spark, folder)))
+    return spark.createDataFrame(rows, "dataset string, tarea string, filas_entrenamiento bigint, filas_prueba bigint, "
+                                       "particiones int, metrica_cv string, modelo string, cv_score double, metrica double, "
+                                       "error string")
+
+
 def registered_target_charts(spark: SparkSession, folder: str) -> DataFrame:
     """The figures behind the target charts of every registered dataset that has a table."""
     parts = []

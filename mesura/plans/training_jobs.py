@@ -48,12 +48,12 @@ def loan_assign_folds(spark: SparkSession, folder: str) -> DataFrame:
     return split.table.where(F.col("parte") == TRAIN).select(spec.key, spec.target, "particion")
 
 
-def loan_validate_training(spark: SparkSession, folder: str) -> DataFrame:
-    """regla, valor, minimo, cumple for the trainability rules of the loan data."""
-    data, spec = model_input(spark, folder, LOANS)
+def trainability_rules(data: DataFrame, spec) -> DataFrame:
+    """regla, valor, minimo, cumple: whether a model input has the features, rows and classes that training needs."""
     n_features = len([f for f in spec.features if f in data.columns and f != spec.target])
     counts = data.groupBy(c(spec.target)).agg(F.count(F.lit(1)).alias("n"))
     one = counts.agg(F.sum("n").alias("filas"), F.count(F.lit(1)).alias("clases"), F.min("n").alias("menor"))
+
     def rule(name, observed, minimum):
         return F.struct(F.lit(name).alias("regla"), observed.cast("bigint").alias("valor"),
                         F.lit(minimum).cast("bigint").alias("minimo"))
@@ -66,6 +66,11 @@ def loan_validate_training(spark: SparkSession, folder: str) -> DataFrame:
     ))).withColumn("cumple", F.col("valor") >= F.col("minimo"))
 
 
+def loan_validate_training(spark: SparkSession, folder: str) -> DataFrame:
+    """regla, valor, minimo, cumple for the trainability rules of the loan data."""
+    return trainability_rules(*model_input(spark, folder, LOANS))
+
+
 # ---------------------------------------------------------------- grain KNN
 
 def _grain_even_odd(spark, folder):
@@ -303,12 +308,6 @@ def selection_table(spark: SparkSession, sel: selection.Selection) -> DataFrame:
     return spark.createDataFrame(rows, SELECTION_SCHEMA if sel.classification else REGRESSION_SCHEMA)
 
 
-def loan_selection(spark: SparkSession, folder: str, grids: dict | None = None) -> selection.Selection:
-    data, spec = model_input(spark, folder, LOANS)
-    feats = [f for f in spec.features if f != spec.target]
-    return selection.select_model(data, spec.key, spec.target, feats, True, grids=grids)
-
-
 SELECTION_SCHEMA = ("modelo string, orden_familia int, parametros string, cv_score double, exactitud double, "
                     "precision double, recall double, f1 double, ganador boolean")
 
@@ -331,13 +330,13 @@ def store_path(spark: SparkSession, folder: str, kind: str, name: str, *others:
     return f"{checkpoint_dir(spark).rstrip('/')}/{kind}/{hashlib.sha1(text.encode('utf-8')).hexdigest()[:16]}/{name}"
 
 
-def saved_selection(spark: SparkSession, folder: str, name: str, classification: bool):
-    """(result rows, preparation, fitted models) of a table's model selection, run once for the same data.
+def selection_store(spark: SparkSession, folder: str, name: str, classification: bool) -> str:
+    """Where the models selected on a table are stored; the selection runs only if no earlier one saw the same data.
 
     Beside the models, the checkpoint folder gets the split with its folds (``_particion``), the test predictions of
     every family (``_predicciones``) and a record of the run with date, task and main metric (``_corrida``).
     """
-    path = store_path(spark, folder, "seleccion", name)
+    path = store_path(spark, folder, "clasificacion" if classification else "regresion", name)
     if not model_store.exists(spark, path):
         data, spec = model_input(spark, folder, name)
         sel = selection.select_model(data, spec.key, spec.target, [f for f in spec.features if f != spec.target],
@@ -352,8 +351,17 @@ def saved_selection(spark: SparkSession, folder: str, name: str, classification:
         run = spark.createDataFrame([(name, "clasificación" if classification else "regresión", sel.winner, metric, value)],
                                     "dataset string, problema string, modelo string, metrica string, valor double")
         run.withColumn("registrado_en", F.current_timestamp()).write.mode("overwrite").parquet(f"{path}_corrida")
+        parts = {r["parte"]: r["count"] for r in sel.split.groupBy("parte").count().collect()}
         model_store.save(spark, path, sel.preparation, sel.labels, classification,
-                         {r.family: r.fitted for r in sel.results}, sel.winner, extra={"rows": rows, "folds": sel.folds})
+                         {r.family: r.fitted for r in sel.results}, sel.winner,
+                         extra={"rows": rows, "folds": sel.folds, "classes": len(sel.labels or []),
+                                "training_rows": parts.get(TRAIN, 0), "test_rows": parts.get(TEST, 0)})
+    return path
+
+
+def saved_selection(spark: SparkSession, folder: str, name: str, classification: bool):
+    """(result rows, preparation, fitted models) of a table's model selection, run once for the same data."""
+    path = selection_store(spark, folder, name, classification)
     prep, _labels, _cls, fitted, _winner, _contract = model_store.load(spark, path)
     return model_store.load_extra(spark, path)["rows"], prep, fitted
 

@@ -45,3 +45,16 @@ def odd_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture
+def small_grids(monkeypatch):
+    """One or two settings per model family, so that a whole model selection is quick."""
+    from mesura.operators import models
+
+    tree, forest = {"max_depth": [3], "min_samples_leaf": [1]}, {"n_estimators": [5], "max_depth": [4], "min_samples_leaf": [1]}
+    monkeypatch.setattr(models, "CLASSIFICATION_GRIDS", {
+        models.KNN_NAME: {"n_neighbors": [3], "weights": ["uniform", "distance"]}, models.TREE_NAME: tree,
+        models.FOREST_NAME: forest, models.LOGISTIC_NAME: {"C": [1.0], "class_weight": [None]}})
+    monkeypatch.setattr(models, "REGRESSION_GRIDS", {
+        models.LINEAR_NAME: {}, models.TREE_NAME: tree, models.FOREST_NAME: forest})

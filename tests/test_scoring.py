@@ -26,7 +26,7 @@ def test_validation_rules(spark):
     assert typed["a"] == 1.5 and typed["g"] == 1000.0
 
 
-def test_batch_scoring_laws(spark, small_dir):
+def test_batch_scoring_laws(spark, small_dir, small_grids):
     batch = sj.loan_score_new_cases_batch(spark, small_dir).collect()
     ids = [r["caso_id"] for r in batch]
     assert len(ids) == len(set(ids))
@@ -47,13 +47,13 @@ def test_batch_scoring_laws(spark, small_dir):
     assert set(by_case) == {r["caso_id"] for r in batch if r["error"] is None}
 
 
-def test_roundtrip_predictions_agree(spark, small_dir):
+def test_roundtrip_predictions_agree(spark, small_dir, small_grids):
     rows = sj.loan_model_roundtrip(spark, small_dir).collect()
     assert rows and all(r["prediccion_guardada"] == r["prediccion_recargada"] for r in rows)
     assert {r["modelo"] for r in rows} == {"KNN", "Árbol de decisión", "Random Forest", "Regresión logística"}
 
 
-def test_write_scored_batch_and_strict_mode(spark, small_dir, tmp_path):
+def test_write_scored_batch_and_strict_mode(spark, small_dir, small_grids, tmp_path):
     cases = spark.read.parquet(small_dir + "/new_applications.parquet")
     scored = sj.loan_score_new_cases_batch(spark, small_dir)
     out, quarantine = str(tmp_path / "aceptados"), str(tmp_path / "cuarentena")

@@ -12,7 +12,7 @@ def test_stream_sigma_equals_batch_and_restarts(spark, odd_dir):
     assert_same_rows(again, batch.toPandas(), key=["columna"], rel=1e-9, abs_tol=1e-9)
 
 
-def test_stream_scoring_equals_batch(spark, small_dir):
+def test_stream_scoring_equals_batch(spark, small_dir, small_grids):
     from mesura.plans import scoring_jobs
 
     batch = scoring_jobs.loan_score_new_cases_batch(spark, small_dir).toPandas()

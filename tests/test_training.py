@@ -237,7 +237,7 @@ def test_regression_selection_is_saved(spark, small_dir, monkeypatch):
         models.LINEAR_NAME: {}, models.TREE_NAME: {"max_depth": [3, 5], "min_samples_leaf": [2]},
         models.FOREST_NAME: {"n_estimators": [5, 10], "max_depth": [4], "min_samples_leaf": [2]}})
     result = tj.student_train_select_regression(spark, small_dir).collect()
-    path = tj.store_path(spark, small_dir, "seleccion", "student_records")
+    path = tj.store_path(spark, small_dir, "regresion", "student_records")
     predicted = spark.read.parquet(f"{path}_predicciones").groupBy("modelo").count().collect()
     tested = spark.read.parquet(f"{path}_particion").where("parte = 'prueba'").count()
     assert {r["modelo"]: r["count"] for r in predicted} == dict.fromkeys(models.REGRESSION_FAMILIES, tested)
