@@ -87,6 +87,19 @@ def test_most_pairs_are_never_compared(spark, monkeypatch):
     assert compared < 0.2 * len(points) * 200
 
 
+@pytest.mark.parametrize("limited", [False, True])
+def test_rows_of_a_block_are_compared_together(limited):
+    rng = np.random.default_rng(6)
+    rows = np.concatenate([rng.normal(size=(3000, 4)), rng.integers(0, 3, (800, 4)), np.full((300, 4), 9.0)])
+    query = np.concatenate([rng.normal(size=(150, 4)), rng.integers(0, 3, (50, 4)), rng.normal(50, 1, (5, 4))])
+    ids = rng.permutation(len(rows))
+    far = np.sqrt(((query[:, None] - rows) ** 2).sum(axis=2))
+    want = [ids[np.lexsort((ids, d))[:5]].tolist() for d in far]
+    limits = np.sort(far, axis=1)[:, 4] if limited else np.full(len(query), np.inf)
+    who, near, _ = neighbour_search._Block(rows, ids).nearest(query, limits, 5)
+    assert [near[who == i].tolist() for i in range(len(query))] == want
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_nearest_samples_match_sql(spark, folder, request):
     from mesura.plans import training_jobs as tj
