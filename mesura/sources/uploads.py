@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,8 @@ from mesura.functions.columns import c
 
 # Field texts read as missing (exact, case-sensitive).
 NULL_TOKENS = ["", "NA", "N/A", "null", "NULL", "NaN", "nan", "None", "n/a", "<NA>", "#N/A"]
+# Files that a task holds as fields at a time.
+FILES_AT_ONCE = 16
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -56,13 +58,19 @@ def csv_records(text: str | None) -> list[list[str]]:
     return records[:-1] if len(records) > 1 and text.endswith("\n") and records[-1] == [""] else records
 
 
+def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(id, records)`` of files given as ``(id, text)``, a few files at a time."""
+    for batch in batches:
+        for begin in range(0, len(batch), FILES_AT_ONCE):
+            part = batch.slice(begin, FILES_AT_ONCE)
+            records = pa.array([csv_records(text.as_py()) for text in part["text"]], pa.list_(pa.list_(pa.string())))
+            yield pa.RecordBatch.from_arrays([part["id"], records], ["id", "records"])
+
+
 def header_names(df: DataFrame, id_col: str = "archivo_id", text_col: str = "contenido") -> DataFrame:
     """``(id, body, names)``: data records and header fields, repeats suffixed .1, .2 in order."""
-    @F.pandas_udf("array<array<string>>")
-    def records(texts: pd.Series) -> pd.Series:
-        return texts.map(csv_records, na_action=None)
-
-    files = df.select(c(id_col).alias("id"), records(c(text_col)).alias("records"))
+    texts = df.select(c(id_col).alias("id"), c(text_col).alias("text"))
+    files = texts.mapInArrow(cut_files, f"id {texts.schema['id'].dataType.simpleString()}, records array<array<string>>")
     raw = F.col("records")[0]
     names = F.transform(raw, lambda x, i: F.when(
         F.size(F.filter(F.slice(raw, 1, i), lambda y: y == x)) > 0,

@@ -145,3 +145,15 @@ def test_suggested_targets_match_python(spark, folder, request):
         want[f["archivo_id"]] = (objetivo, [n for n in usable if n != objetivo])
     got = {r["archivo_id"]: (r["objetivo"], list(r["variables"])) for r in ij.uploaded_csv_targets(spark, d).collect()}
     assert got == want
+
+
+def test_files_are_cut_a_few_at_a_time():
+    import pyarrow as pa
+
+    from mesura.sources import uploads
+
+    texts = [f"a,b\n{i},2\n" for i in range(40)] + [None]
+    parts = list(uploads.cut_files([pa.RecordBatch.from_pydict({"id": list(range(41)), "text": texts})]))
+    assert max(len(p) for p in parts) <= uploads.FILES_AT_ONCE
+    records = [r for p in parts for r in p["records"].to_pylist()]
+    assert records == [[["a", "b"], [str(i), "2"]] for i in range(40)] + [[[""]]]
