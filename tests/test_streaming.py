@@ -20,3 +20,12 @@ def test_stream_scoring_equals_batch(spark, small_dir):
     assert_same_rows(streamed, batch, key=["caso_id"])
     again = stream_jobs.loan_score_new_cases_stream(spark, small_dir)  # restart: nothing lost or repeated
     assert_same_rows(again, batch, key=["caso_id"])
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    from mesura.streaming import jobs
+
+    spark.range(60).selectExpr("cast(id as double) x").repartition(6).write.parquet(f"{tmp_path}/t.parquet")
+    jobs.run_sigma_stream(spark, f"{tmp_path}/t.parquet", ["x"], f"{tmp_path}/state", f"{tmp_path}/values", f"{tmp_path}/moments")
+    assert [p.name for p in (tmp_path / "values").glob("batch=*")] == ["batch=0"]
+    assert spark.read.parquet(f"{tmp_path}/moments").first()["n"] == 60
