@@ -100,6 +100,18 @@ def test_rows_of_a_block_are_compared_together(limited):
     assert [near[who == i].tolist() for i in range(len(query))] == want
 
 
+def test_approximate_search_asks_few_boxes_and_finds_most(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    train = spark.createDataFrame(list(enumerate(rng.normal(size=(6000, 4)).tolist())), "id long, v array<double>")
+    query = spark.createDataFrame(list(enumerate(rng.normal(size=(500, 4)).tolist())), "id long, v array<double>")
+    asked, ask = [], neighbour_search._Index.ask
+    monkeypatch.setattr(neighbour_search._Index, "ask", lambda self, rows: asked.append(found := ask(self, rows)) or found)
+    got = {(r.qid, r.nid) for r in knn.approximate_neighbours(train, query, 5, boxes=6).collect()}
+    assert [found.count() for found in asked] == [6 * 500]
+    want = {(r.qid, r.nid) for r in knn.neighbours(train, query, 5).collect()}
+    assert len(got & want) >= 0.9 * len(want)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_nearest_samples_match_sql(spark, folder, request):
     from mesura.plans import training_jobs as tj
