@@ -98,24 +98,13 @@ class LanguageFilters:
         return self.languages[best], float(shares[best])
 
 
-def _sample(rows: DataFrame, docs_per_language: int) -> DataFrame:
-    """About ``docs_per_language`` rows of each language, picked by a hash of the text."""
-    sizes = {r["language"]: r["n"] for r in rows.groupBy("language").agg(F.count("*").alias("n")).collect()}
-    picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    chosen = F.lit(False)
-    for language, n in sizes.items():
-        chosen = chosen | ((F.col("language") == language) & (picked < int(1e6 * min(1, docs_per_language / n)) + 1))
-    return rows.where(chosen)
-
-
-def learn_languages(df: DataFrame, text_col: str, language_col: str, docs_per_language: int = 4000,
-                    min_share: float = 5e-5, bits: int = 18) -> LanguageFilters:
+def learn_languages(df: DataFrame, text_col: str, language_col: str, min_share: float = 5e-5,
+                    bits: int = 18) -> LanguageFilters:
     """Filters of the frequent n-grams of each language, from labelled rows.
 
-    About ``docs_per_language`` texts of each language are used, picked by a hash of the text.  An n-gram enters a
-    filter if it makes up at least ``min_share`` of that language's n-grams, so at most ``1 / min_share`` of them
-    per language reach the driver whatever the size of the table.  Rows with null text or language are left out;
-    without labelled rows the filters know no language.
+    All labelled texts count.  An n-gram enters a filter if it makes up at least ``min_share`` of that language's
+    n-grams, so at most ``1 / min_share`` of them per language reach the driver whatever the size of the table.  Rows
+    with null text or language are left out; without labelled rows the filters know no language.
     """
     rows = df.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).dropna()
 
@@ -127,7 +116,7 @@ def learn_languages(df: DataFrame, text_col: str, language_col: str, docs_per_la
                     values, n = np.unique(np.concatenate(hashes), return_counts=True)
                     yield pd.DataFrame({"language": language, "gram": values.view(np.int64), "n": n})
 
-    counts = (map_slices(_sample(rows, docs_per_language), count, "language string, gram long, n long")
+    counts = (map_slices(rows, count, "language string, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     counts = counts.persist()
     try:
@@ -158,16 +147,16 @@ def identify_languages(df: DataFrame, id_col: str, text_col: str, filters: Langu
     return map_slices(rows, predict, f"id {rows.schema['id'].dataType.simpleString()}, language string, score double")
 
 
-def least_scores(df: DataFrame, text_col: str, language_col: str, docs_per_language: int = 4000) -> dict[str, float]:
-    """For each language, half the median score of labelled texts that were held out of learning.
+def least_scores(df: DataFrame, text_col: str, language_col: str) -> dict[str, float]:
+    """For each language, half the median score of the labelled texts that were held out of learning, a quarter of all.
 
     Texts in a language without labels share many n-grams with a learned one in the same script, but far fewer than its
     own texts do.  A language without a held-out text that is recognised has no entry.
     """
     rows = df.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).dropna()
     held_out = F.crc32(F.col("text").cast("binary")) % 4 == 0
-    filters = learn_languages(rows.where(~held_out), "text", "language", docs_per_language)
-    found = identify_languages(_sample(rows.where(held_out), docs_per_language), "language", "text", filters)
+    filters = learn_languages(rows.where(~held_out), "text", "language")
+    found = identify_languages(rows.where(held_out), "language", "text", filters)
     medians = found.where("id = language").groupBy("language").agg(F.percentile_approx("score", 0.5).alias("score"))
     return {r["language"]: r["score"] / 2 for r in medians.collect()}
 

@@ -191,3 +191,11 @@ def test_digest_of_tokens(spark, small_dir):
     ids = encoders.rank_encoder(encoders.vocabulary_path("byte_bpe_multi_50k.tiktoken"))(text)
     assert got.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
     assert got.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_every_labelled_text_counts(spark):
+    draw = np.random.default_rng(8)
+    words = ["".join(letters) for letters in draw.choice(list("abcdefghijklmnopqrstuvwxyz"), (6000, 8))]  # made up for the test
+    docs = spark.createDataFrame([(w, "en") for w in words], "text string, lang string")
+    filters = language_id.learn_languages(docs, "text", "lang", min_share=0, bits=20)
+    assert min(filters.predict(w)[1] for w in words) > 0.99
