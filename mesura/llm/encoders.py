@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import gc
 import os
+import re
+from array import array
 from collections.abc import Callable
 from contextlib import contextmanager
 from functools import lru_cache
@@ -17,10 +19,18 @@ import regex
 #: How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECES = 150_000  # pieces whose ids a worker remembers
+PIECES = 150_000  # pieces, and as many words, whose ids a worker remembers
 LONG_TEXT = 1 << 20  # characters from which on a text's pieces are not listed at once
 
 _pieces = regex.compile(SPLIT_PATTERN)
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Words with the white space before them.
+_words = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: The character that stands for each byte in a byte-level vocabulary.
+BYTE_SYMBOLS = {byte: chr(byte) for byte in _SHOWN} | {
+    byte: chr(256 + i) for i, byte in enumerate(sorted(set(range(256)) - _SHOWN))}
 
 
 def ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -82,18 +92,34 @@ class Remembered(dict):
 
 @lru_cache(maxsize=2)
 def piece_encoder(path: str) -> Callable[[str], bytes]:
-    """As ``json_encoder``, but with the ids as bytes (unsigned, 32 bits) and each frequent piece encoded only once.
+    """As ``json_encoder``, but with the ids as bytes (unsigned, 32 bits) and each frequent word encoded only once.
 
-    The vocabulary must cut texts by ``SPLIT_PATTERN``; no merge reaches over the cuts, so the ids are those of the whole text.
+    The vocabulary must be byte-level and cut texts by ``SPLIT_PATTERN``.  That pattern always cuts where white space follows
+    something else, so the ids of a text are those of its words, and those of a word are those of its pieces.
     """
-    encode_piece = json_encoder(path)
-    ids = Remembered(lambda piece: np.array(encode_piece(piece), "<u4").tobytes(), PIECES).__getitem__
+    from tokenizers import Tokenizer
+
+    merged = Tokenizer.from_file(path).model.tokenize
+
+    def encode_piece(piece: str) -> bytes:
+        plain = piece.isascii() and piece.isprintable()
+        symbols = piece.replace(" ", BYTE_SYMBOLS[32]) if plain else piece.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return array("I", [token.id for token in merged(symbols)]).tobytes()
+
+    pieces = Remembered(encode_piece, PIECES).__getitem__
+
+    def encode_word(word: str) -> bytes:
+        if word.isascii() and word.removeprefix(" ").isalpha():  # a single piece
+            return pieces(word)
+        return b"".join(map(pieces, _pieces.findall(word)))
+
+    words = Remembered(encode_word, PIECES).__getitem__
 
     def encode(text: str) -> bytes:
         if len(text) < LONG_TEXT:
-            return b"".join(map(ids, _pieces.findall(text)))
-        found, parts = (m[0] for m in _pieces.finditer(text)), []
-        while part := b"".join(map(ids, islice(found, 1 << 16))):
+            return b"".join(map(words, _words.findall(text)))
+        found, parts = (m[0] for m in _words.finditer(text)), []
+        while part := b"".join(map(words, islice(found, 1 << 16))):
             parts.append(part)
         return b"".join(parts)
 

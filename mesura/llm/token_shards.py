@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mesura.llm.encoders import piece_encoder, vocabulary_path
+from mesura.llm.encoders import no_cycle_search, piece_encoder, vocabulary_path
 from mesura.sources.files import open_file, write_file
 from mesura.llm.scratch import Scratch
 from mesura.llm.slices import map_slices
@@ -34,6 +34,7 @@ SHARD_IDS = 1 << 21  # a shard ends with the document that reaches this many ids
 ROUNDS = 6
 LEAST = 16  # times that a pair must occur in a shard to get a symbol
 NEW_SYMBOLS_A_ROUND = 2500
+HASH_BITS = 18
 
 
 def _chosen_pairs(left: np.ndarray, right: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +50,17 @@ def _chosen_pairs(left: np.ndarray, right: np.ndarray, most: int) -> tuple[np.nd
     return np.sort(ordered[starts[frequent]]), codes
 
 
+def _places_of(chosen: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Where ``codes`` has one of the sorted ``chosen`` codes; a small table of hashes first rules out most other places."""
+    bits = 8 * codes.itemsize
+    factor, shift = codes.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits)), codes.dtype.type(bits - HASH_BITS)
+    known = np.zeros(1 << HASH_BITS, bool)
+    known[(chosen * factor) >> shift] = True
+    at = np.flatnonzero(known[(codes * factor) >> shift])
+    found = codes[at]
+    return at[chosen[np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)] == found]
+
+
 @dataclass
 class Grammar:
     """Ids as symbols and rules; symbols from ``first`` on stand for the pair of the rule with their number."""
@@ -69,20 +81,24 @@ class Grammar:
             chosen, codes = _chosen_pairs(symbols[:-1], symbols[1:], min(room, NEW_SYMBOLS_A_ROUND))
             if not len(chosen):
                 break
-            place = np.minimum(np.searchsorted(chosen, codes), len(chosen) - 1)
-            at = np.flatnonzero(chosen[place] == codes)
+            at = _places_of(chosen, codes)
             # Of pairs that overlap in a row, every second one from the left is replaced.
             runs = np.flatnonzero(np.concatenate(([True], np.diff(at) > 1)))
             order = np.arange(len(at)) - np.repeat(runs, np.diff(np.append(runs, len(at))))
             at = at[order % 2 == 0]
-            pairs = np.stack((symbols[at], symbols[at + 1]), axis=1)
-            used, where = np.unique(place[at], return_index=True)
+            place = np.searchsorted(chosen, codes[at])
+            where = np.full(len(chosen), -1)
+            where[place] = at
+            used = np.flatnonzero(where >= 0)
             new = np.zeros(len(chosen), np.uint32)
             new[used] = len(lengths) + np.arange(len(used))
-            rules.append(pairs[where])
-            lengths = np.concatenate((lengths, lengths[pairs[where]].sum(axis=1, dtype=np.uint32)))
-            symbols[at] = new[place[at]]
-            symbols = np.delete(symbols, at + 1)
+            pairs = np.stack((symbols[where[used]], symbols[where[used] + 1]), axis=1)
+            rules.append(pairs)
+            lengths = np.concatenate((lengths, lengths[pairs].sum(axis=1, dtype=np.uint32)))
+            symbols[at] = new[place]
+            keep = np.ones(len(symbols), bool)
+            keep[at + 1] = False
+            symbols = symbols[keep]
         return cls(first, np.concatenate(rules) if rules else np.empty((0, 2), np.uint32), lengths[first:], symbols)
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
@@ -169,7 +185,8 @@ def write_token_shards(df: DataFrame, id_col: str, text_col: str, vocabulary: st
 
         for batch in batches:
             for id_, text in zip(batch["id"].tolist(), batch["text"]):
-                documents.append(np.append(np.frombuffer(encode(text), "<u4"), np.uint32(end_id)))
+                with no_cycle_search():
+                    documents.append(np.append(np.frombuffer(encode(text), "<u4"), np.uint32(end_id)))
                 ids.append(id_)
                 size += len(documents[-1])
                 if size >= SHARD_IDS:

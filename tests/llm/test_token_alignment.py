@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from bisect import bisect_right
 from collections import Counter
 
@@ -86,6 +87,13 @@ def test_pieces_encode_as_whole_texts(spark, small_dir):
         assert memoryview(piece_encoder(path)(text)).cast("I").tolist() == json_encoder(path)(text)
 
 
+def test_words_are_cut_only_where_pieces_are():
+    path, draw = vocabulary_path("byte_bpe_50k.json"), random.Random(1)
+    signs = " \n\t\r\xa0\x85\x1c\u3000\u200b\x00'sltre aA\u00e91\u00bd9!-\u0301\u65e5"
+    for text in ("".join(draw.choices(signs, k=draw.randint(1, 30))) for _ in range(3000)):
+        assert memoryview(piece_encoder(path)(text)).cast("I").tolist() == json_encoder(path)(text)
+
+
 def test_empty_table(spark, vocabularies):
     assert score_links(align_texts(spark.createDataFrame([], SCHEMA), "doc_id", "text", *vocabularies)).count() == 0
 
