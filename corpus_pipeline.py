@@ -37,9 +37,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``(doc_id, n_tokens, tokens, n_bytes)``: ids of every document and the size of the text they decode to."""
+    """``(doc_id, n_tokens, tokens, n_bytes)``: ids of every document and the size of the text they decode to.
+
+    The ids are written before they are decoded, so that a task never needs two Python workers at the same time.
+    """
     ranks = vocabulary_path("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_tokens(encode_texts(docs, "doc_id", "text", ranks), ranks)
+    encoded = Scratch(spark, "token-ids").save(encode_texts(docs, "doc_id", "text", ranks))
+    decoded = decode_tokens(encoded, ranks)
     return decoded.select(F.col("id").alias("doc_id"), F.size("tokens").alias("n_tokens"), "tokens",
                           F.length("decoded").alias("n_bytes"))
 

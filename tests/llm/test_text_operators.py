@@ -185,6 +185,13 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert {r.doc_id: r.n_bytes for r in got} == {1: len(rows[0][1]), 4: len(rows[3][1])}
 
 
+def test_token_ids_need_one_python_worker_a_task(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(5)
+    decoded = corpus_pipeline.token_ids(spark, docs, small_dir)
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert decoded.count() == 5
+
+
 def test_digest_of_tokens(spark, small_dir):
     got = byte_pair.document_tokens(spark, small_dir).first()
     text = spark.read.parquet(f"{small_dir}/documents.parquet").where(f"doc_id = {got.doc_id}").first().text
