@@ -1,12 +1,13 @@
 """Alignment of two tokenizers: which tokens of one stand for the same bytes as which tokens of the other.
 
-Both tokenizers encode the whole text, and the bytes of their tokens are checked against it.  Places where tokens of both end
-and tokens that start with a space follow cut the text into windows, mostly of one word.  The same words come again and again,
-so a worker remembers how the ids of a window align.  How often two tokens are linked in all texts is counted afterwards.
+Both tokenizers always cut a text where a space follows something else, so its tokens are those of the windows between these
+places, mostly of one word.  The same words come again and again, so a worker encodes each once, checks the bytes of the tokens
+against it and remembers how they align.  How often two tokens are linked in all texts is counted afterwards.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -17,34 +18,26 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mesura.llm.encoders import Remembered, no_cycle_search, rank_encoder, ranked_tokens, ranges, vocabulary_path
+from mesura.llm.encoders import Remembered, no_cycle_search, rank_encoder, ranked_tokens, vocabulary_path
 from mesura.sources.files import open_file
 from mesura.llm.scratch import Scratch
 from mesura.sources.tables import read_table
 
 TEXTS = 256  # texts aligned before their rows leave the task
 WINDOWS = 250_000  # windows that a worker remembers
+LONGEST = 100  # characters of a window that is remembered
 PART_PAIRS = 1 << 21  # counted pairs that a task holds at a time
 PAIR = "<u8"  # first id << 32 | second id
 
-
-class TokenBytes:
-    """The bytes of all tokens of a vocabulary."""
-
-    def __init__(self, tokens: list[bytes]):
-        self.sizes = np.array([len(t) for t in tokens])
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.data = np.frombuffer(b"".join(tokens), np.uint8)
-        self.spaced = np.array([t.startswith(b" ") for t in tokens])
-
-    def joined(self, ids: np.ndarray) -> bytes:
-        return ranges(self.data, self.starts[ids], self.sizes[ids]).tobytes()
+#: From a space that follows no white space up to the next such space; a last space stays with what is before it.
+_windows = re.compile(r" (?:[^ ]+|(?<=\s) | \Z)*")
 
 
 @lru_cache(maxsize=1)
-def _ranked(path: str) -> TokenBytes:
+def _ranked(path: str) -> list[bytes]:
+    """The bytes of all tokens of a file of ranks."""
     tokens = {rank: token for token, rank in ranked_tokens(path).items()}
-    return TokenBytes([tokens.get(i, b"") for i in range(max(tokens) + 1)])
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
 
 
 @lru_cache(maxsize=1)
@@ -52,8 +45,8 @@ def _sentence_pieces(path: str):
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_file=path)
-    return pieces, TokenBytes([bytes([int(pieces.id_to_piece(i)[3:-1], 16)]) if pieces.is_byte(i)
-                               else pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(len(pieces))])
+    return pieces, [bytes([int(pieces.id_to_piece(i)[3:-1], 16)]) if pieces.is_byte(i)
+                    else pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(len(pieces))]
 
 
 def align_ids(a: Sequence[int], b: Sequence[int], a_sizes: Sequence[int], b_sizes: Sequence[int]) -> tuple[str, list[int]]:
@@ -79,43 +72,35 @@ def align_ids(a: Sequence[int], b: Sequence[int], a_sizes: Sequence[int], b_size
         links.append(a[i] << 32 | b[j])
 
 
-class _Windows:
-    """Aligns texts window by window."""
+class Windows(Remembered):
+    """Per window the groups, the links and the number of a's tokens, or None if the tokens of one do not give it back."""
 
-    def __init__(self, a: TokenBytes, b: TokenBytes):
-        self.a, self.b, sizes = a, b, (a.sizes.tolist(), b.sizes.tolist())
+    def __init__(self, ranks: str, sentence_pieces: str):
+        encode, a_tokens = rank_encoder(ranks), _ranked(ranks)
+        pieces, b_tokens = _sentence_pieces(sentence_pieces)
+        sizes = [len(t) for t in a_tokens], [len(t) for t in b_tokens]
 
-        def align(window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-            groups, links = align_ids(*(memoryview(ids).cast("I") for ids in window), *sizes)
-            return groups, array("Q", links).tobytes()
+        def align(window: str) -> tuple[str, bytes, int] | None:
+            a, b, data = encode(window), pieces.encode(window[1:], num_threads=1), window.encode()
+            if b"".join([a_tokens[i] for i in a]) != data or b"".join([b_tokens[i] for i in b]) != data:
+                return None
+            groups, links = align_ids(a, b, *sizes)
+            return groups, array("Q", links).tobytes(), len(a)
 
-        self._known = Remembered(align, WINDOWS)
+        super().__init__(align, WINDOWS)
+        self._by_word = not any(b" " in t.lstrip(b" ") for t in b_tokens)
 
-    def cuts(self, a: np.ndarray, b: np.ndarray, size: int) -> tuple[list[int], list[int]]:
-        """The tokens of both at which windows begin, and the ends."""
-        first = []
-        for ids, tokens in ((a, self.a), (b, self.b)):
-            at = np.flatnonzero(tokens.spaced[ids])
-            widths = tokens.sizes[ids]
-            first.append((at, (np.cumsum(widths) - widths)[at]))
-        out = []
-        for (at, places), (_, others), ids in ((first[0], first[1], a), (first[1], first[0], b)):
-            shared = np.zeros(size, bool)
-            shared[others] = True
-            out.append([*at[shared[places]].tolist(), len(ids)])
-        return out[0], out[1]
+    def __missing__(self, window: str) -> tuple[str, bytes, int] | None:
+        return super().__missing__(window) if len(window) <= LONGEST else self._compute(window)
 
-    def align(self, a: np.ndarray, b: np.ndarray, size: int) -> tuple[str, np.ndarray]:
-        from_a, from_b = self.cuts(a, b, size)
-        a_bytes, b_bytes, known = a.tobytes(), b.tobytes(), self._known
-        found = [known[a_bytes[4 * i:4 * j], b_bytes[4 * k:4 * m]]
-                 for i, j, k, m in zip(from_a, from_a[1:], from_b, from_b[1:])]
-        return ";".join([groups for groups, _ in found]), np.frombuffer(b"".join([links for _, links in found]), PAIR)
+    def of(self, text: str) -> list[tuple[str, bytes, int] | None]:
+        """The windows of a text, which starts with a space; it is a single one if b has tokens that reach into the next word."""
+        return list(map(self.__getitem__, _windows.findall(text) if self._by_word else [text]))
 
 
 @lru_cache(maxsize=1)
-def _windows(ranks: str, sentence_pieces: str) -> _Windows:
-    return _Windows(_ranked(ranks), _sentence_pieces(sentence_pieces)[1])
+def _known_windows(ranks: str, sentence_pieces: str) -> Windows:
+    return Windows(ranks, sentence_pieces)
 
 
 def align_texts(df: DataFrame, id_col: str, text_col: str, ranks: str, sentence_pieces: str) -> DataFrame:
@@ -130,18 +115,19 @@ def align_texts(df: DataFrame, id_col: str, text_col: str, ranks: str, sentence_
     rows = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, (pieces, b_tokens) = rank_encoder(ranks), _sentence_pieces(sentence_pieces)
-        a_tokens, windows = _ranked(ranks), _windows(ranks, sentence_pieces)
+        windows = _known_windows(ranks, sentence_pieces)
+
         def aligned(text: str) -> tuple:
-            data = b" " + text.encode()
-            a = np.array(encode(" " + text), "<u4") if text else ()
-            b = np.array(pieces.encode(text, num_threads=1), "<u4") if text else ()
-            if not text or a_tokens.joined(a) != data or b_tokens.joined(b) != data:
+            found = windows.of(" " + text) if text else [None]
+            if None in found:
                 return 0, 0, 0, 0, "", b"", b""
-            groups, links = windows.align(a, b, len(data))
+            parts, links, n_a = zip(*found)
+            groups, links, n_a = ";".join(parts), np.frombuffer(b"".join(links), PAIR), sum(n_a)
+            n_groups = groups.count(";") + 1
             pairs, times = np.unique(links, return_counts=True)
-            return (len(a), len(b), groups.count(";") + 1, len(links), groups,
-                        np.diff(pairs, prepend=pairs.dtype.type(0)).tobytes(), times.astype("<u4").tobytes())
+            # A group of m and n tokens has m + n - 1 links.
+            return (n_a, len(links) + n_groups - n_a, n_groups, len(links), groups,
+                    np.diff(pairs, prepend=pairs.dtype.type(0)).tobytes(), times.astype("<u4").tobytes())
 
         for batch in batches:
             for begin in range(0, len(batch), TEXTS):

@@ -94,6 +94,30 @@ def test_words_are_cut_only_where_pieces_are():
         assert memoryview(piece_encoder(path)(text)).cast("I").tolist() == json_encoder(path)(text)
 
 
+def test_windows_align_as_whole_texts(vocabularies):
+    """Made-up texts of white space, letters and signs in random order."""
+    windows, whole = (token_alignment.Windows(*vocabularies) for _ in range(2))
+    whole._by_word = False
+    draw = random.Random(2)
+    signs = "     \n\t\r\xa0\x85\x1c\u3000\u200b\x00'sltre aA\u00e91\u00bd9!-\u0301\u65e5\u2581"
+    for text in (" " + "".join(draw.choices(signs, k=draw.randint(1, 30))) for _ in range(3000)):
+        found, (expected,) = windows.of(text), whole.of(text)
+        if expected is None:
+            assert None in found
+        else:
+            groups, links, n_a = zip(*found)
+            assert (";".join(groups), b"".join(links), sum(n_a)) == expected
+
+
+def test_a_repeated_word_is_encoded_once(vocabularies, monkeypatch):
+    encoded = []
+    encode = token_alignment.rank_encoder(vocabularies[0])
+    monkeypatch.setattr(token_alignment, "rank_encoder", lambda path: lambda text: encoded.append(text) or encode(text))
+    windows = token_alignment.Windows(*vocabularies)
+    windows.of(" the cat and the dog and the cat")
+    assert sorted(encoded) == [" and", " cat", " dog", " the"]
+
+
 def test_empty_table(spark, vocabularies):
     assert score_links(align_texts(spark.createDataFrame([], SCHEMA), "doc_id", "text", *vocabularies)).count() == 0
 
